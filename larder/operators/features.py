@@ -15,9 +15,11 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+import sys
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +148,11 @@ def grouped_feature(
     """
     keys = [key] if isinstance(key, str) else list(key)
     needed = keys + [c for c in columns if c not in keys]
+    module = sys.modules.get(fn.__module__)
+    if module is not None and fn.__module__ != "__main__":
+        # Ship the function's code with the task, so Python workers need not
+        # have the module installed.
+        cloudpickle.register_pickle_by_value(module)
     return df.select(*needed).groupBy(*keys).applyInPandas(fn, schema)
 
 

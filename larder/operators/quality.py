@@ -125,26 +125,34 @@ def _by_tag_name():
     return Window.partitionBy("tag", "name")
 
 
-def load_rules(rules: DataFrame, tag: str, target: DataFrame | None = None) -> list[Rule]:
-    """The rules of one tag, ready to apply, sorted by name.
+def collect_rules(rules: DataFrame) -> list[tuple[str, str, str]]:
+    """Read the rule table once: ``(tag, name, constraint)`` of rows with all three filled.
 
-    Rows with a blank name or constraint are skipped. Exact copies of a rule
-    count once; two different predicates under one name raise ``RuleError``,
-    as does a predicate that is not a boolean expression over ``target``.
+    The table is configuration of a few rows; exact copies count once.
     """
     register_rule_functions(rules.sparkSession)
     rows = (
-        rules.where(F.col("tag") == F.lit(tag))
-        .where(~_blank(F.col("name")) & ~_blank(F.col("constraint")))
-        .select("name", "constraint")
+        rules.where(~_blank(F.col("tag")) & ~_blank(F.col("name")) & ~_blank(F.col("constraint")))
+        .select("tag", "name", "constraint")
         .distinct()
         .collect()
     )
+    return [(r["tag"], r["name"], r["constraint"]) for r in rows]
+
+
+def rules_from(collected: Sequence[tuple[str, str, str]], tag: str, target: DataFrame | None = None) -> list[Rule]:
+    """The rules of one tag from ``collect_rules`` output, sorted by name.
+
+    Two different predicates under one name raise ``RuleError``, as does a
+    predicate that is not a boolean expression over ``target``.
+    """
     by_name: dict[str, str] = {}
-    for r in rows:
-        if r["name"] in by_name:
-            raise RuleError(f"rule {r['name']!r} of tag {tag!r} has two different predicates")
-        by_name[r["name"]] = r["constraint"]
+    for t, name, constraint in collected:
+        if t != tag:
+            continue
+        if name in by_name and by_name[name] != constraint:
+            raise RuleError(f"rule {name!r} of tag {tag!r} has two different predicates")
+        by_name[name] = constraint
     out = [Rule(n, by_name[n]) for n in sorted(by_name)]
     if target is not None:
         for rule in out:
@@ -153,6 +161,14 @@ def load_rules(rules: DataFrame, tag: str, target: DataFrame | None = None) -> l
     return out
 
 
+def load_rules(rules: DataFrame, tag: str, target: DataFrame | None = None) -> list[Rule]:
+    """The rules of one tag, ready to apply, sorted by name (see ``rules_from``).
+
+    Rows with a blank name or constraint are skipped and exact copies count once.
+    """
+    return rules_from(collect_rules(rules), tag, target)
+
+
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """Names of the rules a row breaks, ascending; empty when all pass."""
     ordered = sorted(rules, key=lambda r: r.name)

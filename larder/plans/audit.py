@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import lenient_int
 from larder.operators import features as feat
 from larder.operators import profile as prof
+from larder.plans import basket, sql_text
 from larder.plans.basket import LINE_INT_COLUMNS, ORDER_INT_COLUMNS, silver_of, typed_orders_of
 from larder.sources.raw import read_raw
 
@@ -146,3 +147,86 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each user feature from a bounded-size sketch."""
     return prof.approx_quantiles(feat.user_features(silver_of(spark, data_dir)), feat.FEATURE_COLUMNS, QUANTILES)
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+FEATURE_PROFILE_SQL = f"""
+WITH f AS ({basket.USER_FEATURES_SQL})
+SELECT 'pct_reorders' AS column_name, COUNT(pct_reorders) AS count, COUNT(*) - COUNT(pct_reorders) AS nulls,
+       AVG(pct_reorders) AS mean, STDDEV_SAMP(pct_reorders) AS stddev, MIN(pct_reorders) AS min, MAX(pct_reorders) AS max FROM f
+UNION ALL
+SELECT 'avg_days_btw_orders', COUNT(avg_days_btw_orders), COUNT(*) - COUNT(avg_days_btw_orders),
+       AVG(avg_days_btw_orders), STDDEV_SAMP(avg_days_btw_orders), MIN(avg_days_btw_orders), MAX(avg_days_btw_orders) FROM f
+UNION ALL
+SELECT 'avg_order_size', COUNT(avg_order_size), COUNT(*) - COUNT(avg_order_size),
+       AVG(avg_order_size), STDDEV_SAMP(avg_order_size), MIN(avg_order_size), MAX(avg_order_size) FROM f
+"""
+
+
+def _null_rate_sql(table: str, columns: dict[str, bool]) -> str:
+    parts = []
+    for col, is_text in columns.items():
+        blanks = f"COUNT(*) FILTER (WHERE regexp_full_match({col}, '\\s*'))" if is_text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{col}' AS column_name, COUNT(*) AS rows, "
+            f"COUNT(*) - COUNT({col}) AS nulls, {blanks} AS blanks, "
+            f"((COUNT(*) - COUNT({col})) + {blanks})::DOUBLE / COUNT(*) AS null_rate FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+NULL_RATE_PROFILE_SQL = " UNION ALL ".join(
+    _null_rate_sql(t, cols)
+    for t, cols in {
+        "aisles": {"aisle_id": False, "aisle": True},
+        "departments": {"department_id": False, "department": True},
+        "products": {"product_id": False, "product_name": True, "aisle_id": False, "department_id": False},
+        "shop_orders": {
+            "order_id": False, "user_id": False, "eval_set": True, "order_number": True,
+            "order_dow": True, "order_hour_of_day": True, "days_since_prior_order": True,
+        },
+        "lines_prior": {"order_id": False, "product_id": False, "add_to_cart_order": True, "reordered": True},
+        "lines_train": {"order_id": False, "product_id": False, "add_to_cart_order": True, "reordered": True},
+        "order_feed": {
+            "event_id": False, "order_id": False, "user_id": False, "eval_set": True, "order_number": True,
+            "order_dow": True, "order_hour_of_day": True, "days_since_prior_order": True,
+            "event_time": False, "arrival_time": False,
+        },
+    }.items()
+)
+
+
+def _cast_failure_sql(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS raw_value, COUNT(*) AS rows "
+        f"FROM {table} WHERE {col} IS NOT NULL AND ({sql_text.lenient_int_sql(col)}) IS NULL GROUP BY {col}"
+    )
+
+
+CAST_FAILURES_SQL = " UNION ALL ".join(
+    [_cast_failure_sql("shop_orders", c) for c in ORDER_INT_COLUMNS]
+    + [_cast_failure_sql(t, c) for t in ("lines_prior", "lines_train") for c in LINE_INT_COLUMNS]
+)
+DUPLICATE_LINES_SQL = """
+SELECT source, order_id, product_id, add_to_cart_order, reordered, COUNT(*) AS copies FROM (
+  SELECT 'prior' AS source, * FROM lines_prior UNION ALL SELECT 'train' AS source, * FROM lines_train) l
+GROUP BY source, order_id, product_id, add_to_cart_order, reordered HAVING COUNT(*) > 1
+"""
+ORPHAN_LINES_SQL = """
+SELECT source, order_id, product_id,
+       BOOL_OR(NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)) AS missing_order,
+       BOOL_OR(NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)) AS missing_product,
+       COUNT(*) AS lines
+FROM (SELECT 'prior' AS source, order_id, product_id FROM lines_prior
+      UNION ALL SELECT 'train', order_id, product_id FROM lines_train) l
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
+   OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+GROUP BY source, order_id, product_id
+"""
+ORDER_IDENTITY_CONFLICTS_SQL = f"""
+SELECT user_id, order_number, COUNT(*) AS n_orders, LIST(order_id ORDER BY order_id) AS order_ids
+FROM (SELECT DISTINCT user_id, order_number, order_id FROM ({sql_text.typed_orders_select()}) o
+      WHERE user_id IS NOT NULL AND order_number IS NOT NULL) d
+GROUP BY user_id, order_number HAVING COUNT(*) >= 2
+"""

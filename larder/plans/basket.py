@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import read_ints
 from larder.operators import features as feat
+from larder.plans import sql_text
 from larder.sources.raw import read_raw
 
 ORDER_INT_COLUMNS = ["order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
@@ -153,3 +154,42 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("department_known", F.lit(False)).alias("department_known"),
         )
     )
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+TYPED_ORDERS_SQL = sql_text.typed_orders_select()
+TYPED_ORDER_LINES_SQL = sql_text.TYPED_LINES_UNION
+SILVER_LINES_SQL = sql_text.silver_from(sql_text.typed_orders_select())
+USER_FEATURES_SQL = sql_text.features_from(SILVER_LINES_SQL)
+PCT_REORDERS_SQL = f"""
+SELECT user_id, 100.0 * COALESCE(SUM(reordered), 0) / COUNT(*) AS pct_reorders
+FROM ({SILVER_LINES_SQL}) s WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+ORDER_GAPS_SQL = f"""
+SELECT user_id, order_number, MIN(days_since_prior_order) AS days_since_prior_order
+FROM ({SILVER_LINES_SQL}) s WHERE user_id IS NOT NULL AND order_number IS NOT NULL
+GROUP BY user_id, order_number
+"""
+AVG_DAYS_BTW_ORDERS_SQL = f"""
+SELECT user_id, AVG(COALESCE(days_since_prior_order, 0)::DOUBLE) AS avg_days_btw_orders
+FROM ({ORDER_GAPS_SQL}) g GROUP BY user_id
+"""
+ORDER_SIZES_SQL = f"""
+SELECT user_id, order_number, COUNT(*) AS order_size
+FROM ({SILVER_LINES_SQL}) s WHERE user_id IS NOT NULL AND order_number IS NOT NULL
+GROUP BY user_id, order_number
+"""
+AVG_ORDER_SIZE_SQL = f"""
+SELECT user_id, AVG(order_size::DOUBLE) AS avg_order_size FROM ({ORDER_SIZES_SQL}) z GROUP BY user_id
+"""
+COHORT_USER_FEATURES_SQL = sql_text.features_from(
+    f"SELECT * FROM ({SILVER_LINES_SQL}) s WHERE user_id IN (3, 17, 42)"
+)
+PRODUCT_CATALOG_SQL = """
+SELECT p.product_id, p.product_name, p.aisle_id, a.aisle, a.aisle_id IS NOT NULL AS aisle_known,
+       p.department_id, d.department, d.department_id IS NOT NULL AS department_known
+FROM products p
+LEFT JOIN aisles a ON p.aisle_id = a.aisle_id
+LEFT JOIN departments d ON p.department_id = d.department_id
+"""

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import profile as prof
 from larder.operators.corrections import latest_by
+from larder.plans import basket as basket_sql
+from larder.plans import sql_text
 from larder.plans.basket import join_silver, silver_of, typed_lines_of, type_orders
 from larder.plans.feed import MEAN_SHIFT_THRESHOLD
 from larder.sources import versioned
 from larder.sources.raw import read_raw
+from larder.storage import input_key, job_dir
 
 ORDER_FIELDS = [
     "user_id",
@@ -58,29 +61,6 @@ def corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_orders(order_candidates(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_feed")))
 
 
-def feed_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order_id after folding the feed into the orders, with its source."""
-    return corrected_orders(spark, data_dir).select(*UPSERT_COLUMNS)
-
-
-def merge_feed_into_orders(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Merge the feed into the stored orders table in place (as its next version).
-
-    The stored table starts as the batch orders. Its rows keep their winning
-    event id, so applying the same feed again picks the same winners and leaves
-    the rows unchanged.
-    """
-    stored = versioned.read_current(spark, table_path)
-    feed = read_raw(spark, data_dir, "order_feed")
-    if stored is None:
-        candidates = order_candidates(read_raw(spark, data_dir, "shop_orders"), feed)
-    else:
-        events = order_candidates(read_raw(spark, data_dir, "shop_orders").limit(0), feed)
-        candidates = stored.select(*events.columns).unionByName(events)
-    merged = versioned.write_next(fold_orders(candidates), table_path)
-    return merged.select(*UPSERT_COLUMNS)
-
-
 def corrected_silver(orders: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     return join_silver(orders.select("order_id", *ORDER_FIELDS), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products"))
 
@@ -98,14 +78,22 @@ def feature_shift_after_corrections(spark: SparkSession, data_dir: str) -> DataF
 
 
 def touched_users(spark: SparkSession, data_dir: str, orders: DataFrame) -> DataFrame:
-    """Users of every order whose winning version came from the feed: the batch row's
-    user and the user of each of the order's feed events."""
+    """Users whose features the corrections can change.
+
+    The users of every order whose winning version came from the feed (the
+    batch row's user and the user of each of its feed events), and the users
+    of orders the batch delivered more than once, whose copies the fold
+    collapses into one row.
+    """
+    batch = read_raw(spark, data_dir, "shop_orders")
     won_by_feed = orders.where(F.col("source") == F.lit("feed")).select("order_id")
-    batch_users = read_raw(spark, data_dir, "shop_orders").select("order_id", "user_id")
+    repeated = batch.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+    changed = won_by_feed.unionByName(repeated)
+    batch_users = batch.select("order_id", "user_id")
     feed_users = read_raw(spark, data_dir, "order_feed").select("order_id", "user_id")
     return (
         batch_users.unionByName(feed_users)
-        .join(won_by_feed, "order_id", "left_semi")
+        .join(changed, "order_id", "left_semi")
         .where(F.col("user_id").isNotNull())
         .select("user_id")
         .distinct()
@@ -122,18 +110,103 @@ def merge_features(stored: DataFrame, recomputed: DataFrame, touched: DataFrame)
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def _rank(source: str, updated_at: str, event_id: str):
+    return F.struct((F.col(source) == F.lit("feed")).cast("int"), F.col(updated_at), F.col(event_id))
+
+
+def merge_feed_into_orders(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Merge the feed into the stored orders table in place (as its next version).
+
+    The stored table starts as the batch orders. Its rows keep their winning
+    event id; a merge first looks for feed events that would beat a stored
+    row (one join on order_id) and, when there are none, writes nothing, so
+    applying the same feed again is a no-op.
+    """
+    feed = read_raw(spark, data_dir, "order_feed")
+    stored = versioned.read_current(spark, table_path)
+    if stored is None:
+        batch_only = order_candidates(read_raw(spark, data_dir, "shop_orders"), feed.limit(0))
+        stored = versioned.write_next(fold_orders(batch_only), table_path)
+    events = order_candidates(read_raw(spark, data_dir, "shop_orders").limit(0), feed)
+    stored_rank = stored.select("order_id", _rank("source", "updated_at", "event_id").alias("_stored"))
+    winners = (
+        events.join(stored_rank, "order_id", "left")
+        .where(F.col("_stored").isNull() | (_rank("source", "updated_at", "event_id") > F.col("_stored")))
+        .drop("_stored")
+    )
+    if not winners.limit(1).collect():
+        return stored.select(*UPSERT_COLUMNS)
+    merged = fold_orders(stored.select(*events.columns).unionByName(winners))
+    return versioned.write_next(merged, table_path).select(*UPSERT_COLUMNS)
+
+
 def feature_table_merge_at(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Bring the stored feature table at ``table_path`` up to date with the corrections.
 
     Only touched users are recomputed: corrected orders are restricted to them
     (a semi join) before the line join, so the work follows the size of the
-    correction, not of the table.
+    correction, not of the table. When the recomputed rows equal the stored
+    ones nothing is written, so a repeated merge is a no-op.
     """
     stored = versioned.read_current(spark, table_path)
     if stored is None:
         stored = versioned.write_next(feat.user_features(silver_of(spark, data_dir)), table_path)
     orders = corrected_orders(spark, data_dir)
     touched = touched_users(spark, data_dir, orders)
-    touched_orders = orders.join(touched, "user_id", "left_semi")
-    recomputed = feat.user_features(corrected_silver(touched_orders, spark, data_dir))
+    recomputed = feat.user_features(corrected_silver(orders.join(touched, "user_id", "left_semi"), spark, data_dir))
+    before = stored.join(touched, "user_id", "left_semi")
+    after = recomputed.select(*stored.columns)
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before))
+    if not changed.limit(1).collect():
+        return stored
     return versioned.write_next(merge_features(stored, recomputed, touched), table_path)
+
+
+def feed_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the feed into the stored orders table; one row per order_id with its source."""
+    return merge_feed_into_orders(spark, data_dir, job_dir(spark, "orders", input_key(data_dir)))
+
+
+def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert recomputed features of users touched by corrections into the stored table."""
+    return feature_table_merge_at(spark, data_dir, job_dir(spark, "features", input_key(data_dir)))
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+_FEED_TYPED = (
+    "SELECT order_id, user_id, eval_set, "
+    f"{sql_text.lenient_int_sql('order_number')} AS order_number, "
+    f"{sql_text.lenient_int_sql('order_dow')} AS order_dow, "
+    f"{sql_text.lenient_int_sql('order_hour_of_day')} AS order_hour_of_day, "
+    f"{sql_text.lenient_int_sql('days_since_prior_order')} AS days_since_prior_order, "
+    "'feed' AS source, arrival_time AS updated_at, event_id, 1 AS from_feed FROM order_feed"
+)
+_BATCH_TYPED = (
+    "SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order, "
+    "'batch' AS source, NULL::TIMESTAMPTZ AS updated_at, NULL::BIGINT AS event_id, 0 AS from_feed "
+    f"FROM ({sql_text.typed_orders_select()}) b"
+)
+FEED_CORRECTIONS_UPSERT_SQL = f"""
+SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order,
+       source, updated_at
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+                 ORDER BY from_feed DESC, updated_at DESC NULLS LAST, event_id DESC NULLS LAST) AS rn
+      FROM ({_BATCH_TYPED} UNION ALL {_FEED_TYPED}) c) w
+WHERE rn = 1
+"""
+CORRECTED_USER_FEATURES_SQL = sql_text.features_from(sql_text.silver_from(FEED_CORRECTIONS_UPSERT_SQL))
+FEATURE_SHIFT_AFTER_CORRECTIONS_SQL = f"""
+WITH b AS ({basket_sql.USER_FEATURES_SQL}), c AS ({CORRECTED_USER_FEATURES_SQL}),
+s AS (
+  SELECT 'pct_reorders' AS column_name, (SELECT AVG(pct_reorders) FROM b) AS base_mean,
+         (SELECT STDDEV_SAMP(pct_reorders) FROM b) AS base_stddev, (SELECT AVG(pct_reorders) FROM c) AS current_mean
+  UNION ALL SELECT 'avg_days_btw_orders', (SELECT AVG(avg_days_btw_orders) FROM b),
+         (SELECT STDDEV_SAMP(avg_days_btw_orders) FROM b), (SELECT AVG(avg_days_btw_orders) FROM c)
+  UNION ALL SELECT 'avg_order_size', (SELECT AVG(avg_order_size) FROM b),
+         (SELECT STDDEV_SAMP(avg_order_size) FROM b), (SELECT AVG(avg_order_size) FROM c))
+SELECT column_name, base_mean, base_stddev, current_mean,
+       CASE WHEN base_stddev <> 0 THEN ABS(current_mean - base_mean) / base_stddev END AS shift,
+       COALESCE(CASE WHEN base_stddev <> 0 THEN ABS(current_mean - base_mean) / base_stddev END > 0.1, FALSE) AS flagged
+FROM s
+"""

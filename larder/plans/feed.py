@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from larder.functions import lenient_int, utc_date
 from larder.operators import profile as prof
 from larder.operators import quality as q
+from larder.plans import sql_text
 from larder.sources.raw import read_raw
+from larder.storage import input_key, job_dir
 
 FEED_INT_COLUMNS = ["order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
 DRIFT_COLUMNS = ["order_hour_of_day", "days_since_prior_order"]
@@ -118,22 +120,6 @@ def hourly_orders(events: DataFrame) -> DataFrame:
     )
 
 
-def feed_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per UTC day and column of the feed's hour and gap fields."""
-    events = typed_feed(feed_events(spark, data_dir))
-    profile = prof.column_profile(events, DRIFT_COLUMNS, by=[utc_date("event_time").alias("day")])
-    return profile.select(
-        "day",
-        "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        "mean",
-        "stddev",
-        F.col("min").cast("int").alias("min"),
-        F.col("max").cast("int").alias("max"),
-    )
-
-
 def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shift of the feed's hour and gap fields, second half of March against the first."""
     events = typed_feed(feed_events(spark, data_dir))
@@ -186,3 +172,101 @@ def rule_counts_by(events: DataFrame, rules: list[q.Rule], key: Column) -> DataF
         ]
     )
     return grouped.select(grouped.columns[0], F.inline(rows))
+
+
+def append_history(profile: DataFrame, path: str, run_time: dt.datetime) -> None:
+    """Append one run's rows, stamped with the run time, to a history table."""
+    profile.withColumn("run_time", F.lit(run_time).cast("timestamp")).write.mode("append").parquet(path)
+
+
+def daily_profile(events: DataFrame) -> DataFrame:
+    profile = prof.column_profile(events, DRIFT_COLUMNS, by=[utc_date("event_time").alias("day")])
+    return profile.select(
+        "day",
+        "column_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        "mean",
+        "stddev",
+        F.col("min").cast("int").alias("min"),
+        F.col("max").cast("int").alias("max"),
+    )
+
+
+def feed_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per UTC day and column of the feed's hour and gap fields.
+
+    Each run appends its profiles, stamped with the run time, to the history
+    table; the rows of this run are returned.
+    """
+    run_time = dt.datetime.now(dt.timezone.utc)
+    profile = daily_profile(typed_feed(feed_events(spark, data_dir)))
+    append_history(profile, job_dir(spark, "feed_stats", input_key(data_dir), "history"), run_time)
+    return profile
+
+
+def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-shift and PSI alerts, second half of March against the first; never fails.
+
+    Appends the feed's daily profile to the statistics history and the alerts
+    to an alert table, then returns the alerts.
+    """
+    run_time = dt.datetime.now(dt.timezone.utc)
+    root = job_dir(spark, "feed_stats", input_key(data_dir))
+    events = typed_feed(feed_events(spark, data_dir))
+    append_history(daily_profile(events), f"{root}/history", run_time)
+    report = drift_report(events)
+    append_history(report, f"{root}/alerts", run_time)
+    return report
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+_FEED = sql_text.distinct_feed_sql()
+_TYPED_FEED = (
+    "SELECT event_id, order_id, user_id, event_time, arrival_time, "
+    f"{sql_text.lenient_int_sql('order_hour_of_day')} AS order_hour_of_day, "
+    f"{sql_text.lenient_int_sql('days_since_prior_order')} AS days_since_prior_order FROM ({_FEED}) f"
+)
+LATE_ARRIVALS_SQL = f"""
+SELECT event_id, order_id, event_time, arrival_time,
+       CAST(FLOOR((epoch_us(arrival_time) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS delay_seconds,
+       {sql_text.utc_date_sql('arrival_time')} AS arrival_day
+FROM ({_FEED}) f WHERE epoch_us(arrival_time) - epoch_us(event_time) > 3600000000
+"""
+DAILY_USERS_SQL = f"""
+SELECT {sql_text.utc_date_sql('event_time')} AS day, COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT order_id) AS orders, COUNT(*) AS events
+FROM ({_FEED}) f GROUP BY 1
+"""
+FEED_STATS_HISTORY_SQL = f"""
+WITH t AS ({_TYPED_FEED})
+SELECT {sql_text.utc_date_sql('event_time')} AS day, 'order_hour_of_day' AS column_name, COUNT(*) AS rows,
+       COUNT(*) - COUNT(order_hour_of_day) AS nulls, AVG(order_hour_of_day) AS mean,
+       STDDEV_SAMP(order_hour_of_day) AS stddev, MIN(order_hour_of_day) AS min, MAX(order_hour_of_day) AS max
+FROM t GROUP BY 1
+UNION ALL
+SELECT {sql_text.utc_date_sql('event_time')}, 'days_since_prior_order', COUNT(*),
+       COUNT(*) - COUNT(days_since_prior_order), AVG(days_since_prior_order),
+       STDDEV_SAMP(days_since_prior_order), MIN(days_since_prior_order), MAX(days_since_prior_order)
+FROM t GROUP BY 1
+"""
+
+
+def _stats_drift_sql(col: str) -> str:
+    base = "event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+    cur = "event_time >= TIMESTAMPTZ '2026-03-15 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+    return f"""
+SELECT '{col}' AS column_name, bm AS base_mean, bs AS base_stddev, cm AS current_mean,
+       CASE WHEN bs <> 0 THEN ABS(cm - bm) / bs END AS shift,
+       COALESCE(CASE WHEN bs <> 0 THEN ABS(cm - bm) / bs END > 0.1, FALSE) AS flagged
+FROM (SELECT AVG({col}) FILTER (WHERE {base}) AS bm, STDDEV_SAMP({col}) FILTER (WHERE {base}) AS bs,
+             AVG({col}) FILTER (WHERE {cur}) AS cm FROM t) x"""
+
+
+STATS_DRIFT_SQL = (
+    f"WITH t AS ({_TYPED_FEED}) "
+    + _stats_drift_sql("order_hour_of_day")
+    + " UNION ALL "
+    + _stats_drift_sql("days_since_prior_order")
+)

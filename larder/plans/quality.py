@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from larder.functions import weekday_code
 from larder.operators import quality as q
+from larder.plans import basket as basket_sql
+from larder.plans import sql_text
 from larder.plans.basket import join_silver, type_orders, typed_lines_of, typed_orders_of
 from larder.sources.raw import read_raw
 
@@ -274,3 +276,41 @@ def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return totals.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+NORMALIZED_WEEKDAY_SQL = f"""
+SELECT order_id, order_dow AS raw_dow,
+  COALESCE(
+    CASE lower(trim(order_dow, ' \t\n\r'))
+      WHEN 'sunday' THEN 0 WHEN 'monday' THEN 1 WHEN 'tuesday' THEN 2 WHEN 'wednesday' THEN 3
+      WHEN 'thursday' THEN 4 WHEN 'friday' THEN 5 WHEN 'saturday' THEN 6 END,
+    CASE WHEN ({sql_text.lenient_int_sql('order_dow')}) BETWEEN 0 AND 6 THEN ({sql_text.lenient_int_sql('order_dow')}) END
+  ) AS dow
+FROM shop_orders
+"""
+COLUMN_CHECKS_SQL = f"""
+WITH o AS ({sql_text.typed_orders_select()}), l AS ({sql_text.TYPED_LINES_UNION}),
+v AS (
+  SELECT 'user_null_rate' AS check_name, (COUNT(*) FILTER (WHERE user_id IS NULL))::DOUBLE / COUNT(*) AS value FROM o
+  UNION ALL SELECT 'gap_mean', AVG(days_since_prior_order)::DOUBLE FROM o
+  UNION ALL SELECT 'dow_bad_rate', (COUNT(*) FILTER (WHERE order_dow IS NULL OR order_dow NOT BETWEEN 0 AND 6))::DOUBLE / COUNT(*) FROM o
+  UNION ALL SELECT 'reordered_bad_rate', (COUNT(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)))::DOUBLE / COUNT(*) FROM l)
+SELECT check_name, value, COALESCE(CASE check_name
+  WHEN 'user_null_rate' THEN value <= 0.005 WHEN 'gap_mean' THEN value BETWEEN 0 AND 30
+  WHEN 'dow_bad_rate' THEN value <= 0.01 ELSE value <= 0.01 END, FALSE) AS passed FROM v
+"""
+SILVER_COLUMN_CHECKS_SQL = f"""
+WITH s AS ({basket_sql.SILVER_LINES_SQL}),
+n AS (SELECT (SELECT COUNT(*) FROM ({sql_text.TYPED_LINES_UNION}) l) AS lines, COUNT(*) AS silver,
+        COUNT(*) FILTER (WHERE user_id IS NULL) AS no_user,
+        COUNT(*) FILTER (WHERE order_number IS NULL) AS no_number,
+        COUNT(*) FILTER (WHERE reordered IS NULL) AS no_flag FROM s),
+v AS (
+  SELECT 'line_loss_rate' AS check_name, 1.0 - silver::DOUBLE / lines AS value, 0.01 AS lim FROM n
+  UNION ALL SELECT 'user_null_rate', no_user::DOUBLE / silver, 0.005 FROM n
+  UNION ALL SELECT 'order_number_null_rate', no_number::DOUBLE / silver, 0.005 FROM n
+  UNION ALL SELECT 'reordered_null_rate', no_flag::DOUBLE / silver, 0.01 FROM n)
+SELECT check_name, value, COALESCE(value <= lim, FALSE) AS passed FROM v
+"""

@@ -8,6 +8,8 @@ folder does not.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; larder needs a shared folder for tables and state"
@@ -31,3 +35,12 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables under the shared folder."""
     return "/".join([shared_dir(spark), "larder", *parts])
+
+
+def input_key(data_dir: str) -> str:
+    """A short stable name for an input folder.
+
+    Stream checkpoints and versioned tables remember what they have consumed,
+    so each input folder gets its own state folder.
+    """
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
