@@ -6,8 +6,10 @@ Exports write numeric order fields as text with stray forms: padding
 drops the fraction toward zero, like Spark's non-ANSI cast, and gives NULL for
 everything else (empty text, names, exponents, values beyond 32 bits).
 
-The whole reading is one ``regexp_replace`` and one ``try_cast``, so it stays
-inside whole-stage code generation.
+Clean values take a plain ``try_cast``; only values it rejects (fractions,
+odd forms, NULL) go through one ``regexp_replace`` and a second ``try_cast``.
+Everything stays inside whole-stage code generation, and the regular expression
+runs on the few dirty values only.
 """
 
 from __future__ import annotations
@@ -18,17 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space, an optional sign, then digits with an optional fraction; at least
-# one digit or a point must follow the sign. The rewrite keeps the sign and the
-# whole part ("-4.9" -> "-04", "." -> "0"); text that does not match is left as
-# it is, and try_cast turns it into NULL.
-LENIENT_INT_PATTERN = r"^\s*(?<sign>[+-]?)(?=[\d.])(?<whole>\d*)(?:\.\d*)?\s*$"
+# one digit or a point must follow the sign. White space is what Spark's cast
+# trims (code points up to U+0020), so both paths agree. The rewrite keeps the
+# sign and the whole part ("-4.9" -> "-04", "." -> "0"); text that does not
+# match is left as it is, and try_cast turns it into NULL.
+LENIENT_INT_PATTERN = r"^[\x00-\x20]*(?<sign>[+-]?)(?=[\d.])(?<whole>\d*)(?:\.\d*)?[\x00-\x20]*$"
 LENIENT_INT_REWRITE = "${sign}0${whole}"
 
 
 def lenient_int(col: Column | str) -> Column:
     """Read text as a 32-bit integer, truncating a fraction; NULL when not a number."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, F.lit(LENIENT_INT_PATTERN), F.lit(LENIENT_INT_REWRITE)).try_cast("int")
+    rewritten = F.regexp_replace(c, F.lit(LENIENT_INT_PATTERN), F.lit(LENIENT_INT_REWRITE)).try_cast("int")
+    return F.coalesce(c.try_cast("int"), rewritten)
 
 
 def read_ints(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -144,7 +144,8 @@ def grouped_feature(
     For features native aggregates cannot express. Only ``columns`` (plus the
     key) are shipped to Python, since column pruning stops at a grouped pandas
     function. Each group is handed to ``fn`` whole, so one group must fit in a
-    Python worker's memory; keep such features to per-entity scopes.
+    Python worker's memory: reduce rows natively first (e.g. lines to orders)
+    so a group holds what the function needs, not every raw row.
     """
     keys = [key] if isinstance(key, str) else list(key)
     needed = keys + [c for c in columns if c not in keys]
@@ -153,6 +154,11 @@ def grouped_feature(
         # Ship the function's code with the task, so Python workers need not
         # have the module installed.
         cloudpickle.register_pickle_by_value(module)
-    return df.select(*needed).groupBy(*keys).applyInPandas(fn, schema)
+    # An explicit partition count keeps adaptive execution from merging the
+    # (often small) input into a few tasks: the Python work is the costly part,
+    # so it should spread over all cores. Hash partitioning on the key already
+    # satisfies the grouping, so this adds no shuffle.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*needed).repartition(parts, *keys).groupBy(*keys).applyInPandas(fn, schema)
 
 
