@@ -135,14 +135,15 @@ def cohort_user_features(spark: SparkSession, data_dir: str, cohort=COHORT) -> D
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with its aisle and department names; unknown ids give NULL names.
 
-    Aisles and departments are fixed-size lookup tables, so they are broadcast.
+    Left joins keep every product; Spark broadcasts the two lookup tables when
+    their measured size is under the broadcast threshold.
     """
     aisles = read_raw(spark, data_dir, "aisles").withColumn("aisle_known", F.lit(True))
     departments = read_raw(spark, data_dir, "departments").withColumn("department_known", F.lit(True))
     return (
         read_raw(spark, data_dir, "products")
-        .join(F.broadcast(aisles), "aisle_id", "left")
-        .join(F.broadcast(departments), "department_id", "left")
+        .join(aisles, "aisle_id", "left")
+        .join(departments, "department_id", "left")
         .select(
             "product_id",
             "product_name",

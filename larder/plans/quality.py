@@ -18,6 +18,8 @@ from larder.plans import basket as basket_sql
 from larder.plans import sql_text
 from larder.plans.basket import join_silver, type_orders, typed_lines_of, typed_orders_of
 from larder.sources.raw import read_raw
+from larder.sources.tables import read_table, save_table
+from larder.storage import input_key, job_dir
 
 # Rule tag -> the raw table it checks.
 TAG_TABLES = {
@@ -27,6 +29,7 @@ TAG_TABLES = {
     "order_validity_check": "shop_orders",
 }
 ORDER_TAG = "order_validity_check"
+QUALITY_DB = "grocery_quality"
 PRODUCT_TAG = "product_validity_check"
 ORDER_COLUMNS = [
     "order_id",
@@ -39,6 +42,10 @@ ORDER_COLUMNS = [
 ]
 
 
+def quality_root(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "quality", input_key(data_dir))
+
+
 def rules_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "quality_rules")
 
@@ -96,15 +103,8 @@ def split_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return q.quarantine(orders, order_rules(spark, data_dir, orders))
 
 
-def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order rows breaking at least one rule, naming the broken rules."""
-    return split_orders(spark, data_dir)[1]
-
-
-def write_orders_split(spark: SparkSession, data_dir: str, root: str, database: str = "quality") -> tuple[str, str]:
+def write_orders_split(spark: SparkSession, data_dir: str, root: str, database: str = QUALITY_DB) -> tuple[str, str]:
     """Write good order rows and quarantined order rows to two tables."""
-    from larder.sources.tables import save_table
-
     good, bad = split_orders(spark, data_dir)
     return (
         save_table(good, root, database, "orders_good", comment="order rows passing every order rule"),
@@ -112,7 +112,30 @@ def write_orders_split(spark: SparkSession, data_dir: str, root: str, database:
     )
 
 
+def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write good and quarantined order rows to separate tables; return the quarantine table."""
+    root = quality_root(spark, data_dir)
+    write_orders_split(spark, data_dir, root)
+    return read_table(spark, root, QUALITY_DB, "orders_quarantine")
+
+
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the failing rows of all four checked tables to one quarantine table; return it.
+
+    The source tables are only read.
+    """
+    root = quality_root(spark, data_dir)
+    save_table(
+        quarantined_rows(spark, data_dir),
+        root,
+        QUALITY_DB,
+        "bronze_quarantine",
+        comment="rows of checked raw tables breaking a rule, with table, record id and rules",
+    )
+    return read_table(spark, root, QUALITY_DB, "bronze_quarantine")
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows of all four checked tables in one frame: table, record id, broken rules."""
     rules = rules_of(spark, data_dir)
     parts = []
@@ -139,14 +162,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).withColumn("ok", F.col("failing_rows") == 0)
 
 
-def gated_write(spark: SparkSession, data_dir: str, root: str, database: str = "bronze") -> DataFrame:
+def gated_write(spark: SparkSession, data_dir: str, root: str, database: str = "gated_bronze") -> DataFrame:
     """Write the checked tables only when every one passes all its rules.
 
     The gate report is computed first; when any table has failing rows the job
     raises ``QualityGateError`` carrying the report, and writes nothing.
     """
-    from larder.sources.tables import save_table
-
     report = quality_gate(spark, data_dir)
     rows = [r.asDict() for r in report.collect()]
     failing = [r for r in rows if not r["ok"]]

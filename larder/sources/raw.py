@@ -35,8 +35,16 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw source stored as Parquet, with its declared schema."""
+def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw source with its declared schema.
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (a headed
+    ``<name>.csv``, every field read as declared, never inferred).
+    """
+    if fmt == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+    if fmt != "parquet":
+        raise ValueError(f"unknown source format {fmt!r}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 

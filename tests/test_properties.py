@@ -38,7 +38,7 @@ def test_passed_plus_failed_is_row_count(spark, sf001):
 def test_gate_counts_match_quarantine(spark, sf001):
     gate = {r["table_name"]: r["failing_rows"] for r in quality.quality_gate(spark, sf001).collect()}
     quarantined = {
-        r["table_name"]: r["count"] for r in quality.bronze_quarantine(spark, sf001).groupBy("table_name").count().collect()
+        r["table_name"]: r["count"] for r in quality.quarantined_rows(spark, sf001).groupBy("table_name").count().collect()
     }
     assert {k: v for k, v in gate.items() if v} == quarantined
 
