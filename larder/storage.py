@@ -32,9 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Layout version of stored tables and stream state. Stream checkpoints and
+# versioned tables are resumed by later runs, so a change to what they hold
+# takes a new layout folder instead of meeting state it cannot read.
+LAYOUT = "layout1"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables under the shared folder."""
-    return "/".join([shared_dir(spark), "larder", *parts])
+    return "/".join([shared_dir(spark), "larder", LAYOUT, *parts])
 
 
 def input_key(data_dir: str) -> str:
