@@ -32,7 +32,14 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "product_id", lenient_int("reordered").alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    users = typed_orders_of(spark, data_dir).select("order_id", "user_id").where(F.col("user_id").isNotNull())
+    # Repeated deliveries of an order are identical copies: look its user up once,
+    # so a line is not multiplied by the copies of its order.
+    users = (
+        typed_orders_of(spark, data_dir)
+        .select("order_id", "user_id")
+        .where(F.col("user_id").isNotNull())
+        .dropDuplicates(["order_id"])
+    )
     return labels.join(users, "order_id", "inner")
 
 

@@ -191,3 +191,18 @@ def test_orders_merge_is_idempotent(spark, sf001, scratch_dir):
     again = corrections.merge_feed_into_orders(spark, sf001, path)
     assert versioned.complete_versions(spark, path) == versions
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_reorder_model_beats_bar_and_keeps_lines(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from larder.plans import model
+
+    scored = model.reorder_model(spark, sf001)
+    rows = model.labelled_lines(spark, sf001).join(model.prior_features(spark, sf001), "user_id")
+    assert scored.count() == rows.count()
+    assert scored.where((F.col("p_reorder") < 0) | (F.col("p_reorder") > 1)).count() == 0
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y")
+    auc_model = ev.evaluate(scored.select(F.col("p_reorder").alias("score"), F.col("label").cast("double").alias("y")))
+    auc_base = ev.evaluate(rows.select(F.col("pct_reorders").alias("score"), F.col("label").cast("double").alias("y")))
+    assert auc_model >= auc_base - 0.02
