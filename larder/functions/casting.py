@@ -6,10 +6,12 @@ Exports write numeric order fields as text with stray forms: padding
 drops the fraction toward zero, like Spark's non-ANSI cast, and gives NULL for
 everything else (empty text, names, exponents, values beyond 32 bits).
 
-Clean values take a plain ``try_cast``; only values it rejects (fractions,
-odd forms, NULL) go through one ``regexp_replace`` and a second ``try_cast``.
-Everything stays inside whole-stage code generation, and the regular expression
-runs on the few dirty values only.
+Plain digit text (up to nine digits, which always fits 32 bits) is cast
+directly. Anything else takes one ``regexp_replace`` that turns every readable
+form into plain digits, then a ``try_cast``: a ``try_cast`` that fails
+(``'15.0'`` under ANSI rules) pays for a caught exception per value, so only
+the few unreadable texts reach that case. All of it stays inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ LENIENT_INT_REWRITE = "${sign}0${whole}"
 def lenient_int(col: Column | str) -> Column:
     """Read text as a 32-bit integer, truncating a fraction; NULL when not a number."""
     c = F.col(col) if isinstance(col, str) else col
+    plain = F.length(c).between(1, 9) & (F.length(F.translate(c, "0123456789", "")) == 0)
     rewritten = F.regexp_replace(c, F.lit(LENIENT_INT_PATTERN), F.lit(LENIENT_INT_REWRITE)).try_cast("int")
-    return F.coalesce(c.try_cast("int"), rewritten)
+    return F.when(plain, c.cast("int")).otherwise(rewritten)
 
 
 def read_ints(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -85,10 +85,10 @@ def order_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed counts per (tag, rule) on the four checked tables."""
-    rules = rules_of(spark, data_dir)
+    collected = q.collect_rules(rules_of(spark, data_dir))
     parts = []
     for tag, (_, df) in checked_tables(spark, data_dir).items():
-        parts.append(q.rule_metrics(df, q.load_rules(rules, tag, df), tag))
+        parts.append(q.rule_metrics(df, q.rules_from(collected, tag, df), tag))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -137,10 +137,10 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows of all four checked tables in one frame: table, record id, broken rules."""
-    rules = rules_of(spark, data_dir)
+    collected = q.collect_rules(rules_of(spark, data_dir))
     parts = []
     for tag, (table, df) in checked_tables(spark, data_dir).items():
-        checks = q.load_rules(rules, tag, df)
+        checks = q.rules_from(collected, tag, df)
         _, bad = q.quarantine(df, checks)
         parts.append(
             bad.select(
@@ -154,10 +154,10 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and failing rows per checked table; ``ok`` when nothing fails."""
-    rules = rules_of(spark, data_dir)
+    collected = q.collect_rules(rules_of(spark, data_dir))
     parts = []
     for tag, (table, df) in checked_tables(spark, data_dir).items():
-        counts = q.failing_row_count(df, q.load_rules(rules, tag, df))
+        counts = q.failing_row_count(df, q.rules_from(collected, tag, df))
         parts.append(counts.select(F.lit(table).alias("table_name"), "rows", "failing_rows"))
     return reduce(DataFrame.unionByName, parts).withColumn("ok", F.col("failing_rows") == 0)
 
@@ -218,11 +218,11 @@ def reconciled_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built only from orders and products that pass all their rules."""
-    rules = rules_of(spark, data_dir)
+    collected = q.collect_rules(rules_of(spark, data_dir))
     orders = typed_orders_of(spark, data_dir)
     products = read_raw(spark, data_dir, "products")
-    good_orders = q.drop_invalid(orders, q.load_rules(rules, ORDER_TAG, orders))
-    good_products = q.drop_invalid(products, q.load_rules(rules, PRODUCT_TAG, products))
+    good_orders = q.drop_invalid(orders, q.rules_from(collected, ORDER_TAG, orders))
+    good_products = q.drop_invalid(products, q.rules_from(collected, PRODUCT_TAG, products))
     return join_silver(good_orders, typed_lines_of(spark, data_dir), good_products)
 
 
