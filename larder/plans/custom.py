@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.features import grouped_feature
+from larder.plans import basket
 from larder.plans.basket import silver_of
 
 STREAK_SCHEMA = "user_id BIGINT, orders INT, longest_reorder_streak INT"
@@ -52,3 +53,24 @@ def grouped_custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
         longest_reorder_streak,
         STREAK_SCHEMA,
     )
+
+
+# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+
+LONGEST_REORDER_STREAK_SQL = f"""
+WITH orders AS (
+  SELECT user_id, order_number, BOOL_OR(COALESCE(reordered = 1, FALSE)) AS has_reorder
+  FROM ({basket.SILVER_LINES_SQL}) s
+  WHERE user_id IS NOT NULL AND order_number IS NOT NULL GROUP BY user_id, order_number),
+marked AS (
+  SELECT *, CASE WHEN has_reorder AND LAG(has_reorder) OVER w AND LAG(order_number) OVER w = order_number - 1
+                 THEN 0 ELSE 1 END AS starts
+  FROM orders WINDOW w AS (PARTITION BY user_id ORDER BY order_number)),
+runs AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY order_number) AS run_id FROM marked),
+lengths AS (
+  SELECT user_id, run_id, COUNT(*) FILTER (WHERE has_reorder) AS run_length FROM runs GROUP BY user_id, run_id)
+SELECT o.user_id, o.orders, COALESCE(l.best, 0) AS longest_reorder_streak
+FROM (SELECT user_id, COUNT(*)::INTEGER AS orders FROM orders GROUP BY user_id) o
+LEFT JOIN (SELECT user_id, MAX(run_length)::INTEGER AS best FROM lengths GROUP BY user_id) l ON o.user_id = l.user_id
+"""

@@ -213,11 +213,15 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run_time = dt.datetime.now(dt.timezone.utc)
     root = job_dir(spark, "feed_stats", input_key(data_dir))
-    events = typed_feed(feed_events(spark, data_dir))
-    append_history(daily_profile(events), f"{root}/history", run_time)
-    report = drift_report(events)
-    append_history(report, f"{root}/alerts", run_time)
-    return report
+    # The deduplicated feed feeds four aggregates; keep it for their duration.
+    events = typed_feed(feed_events(spark, data_dir)).select("event_time", *DRIFT_COLUMNS).persist()
+    try:
+        append_history(daily_profile(events), f"{root}/history", run_time)
+        append_history(drift_report(events), f"{root}/alerts", run_time)
+    finally:
+        events.unpersist()
+    alerts = spark.read.parquet(f"{root}/alerts")
+    return alerts.where(F.col("run_time") == F.lit(run_time).cast("timestamp")).drop("run_time")
 
 
 # Reference SQL (DuckDB) for tests ----------------------------------------------------------------
@@ -270,3 +274,51 @@ STATS_DRIFT_SQL = (
     + " UNION ALL "
     + _stats_drift_sql("days_since_prior_order")
 )
+
+
+def _psi_sql(col: str) -> str:
+    base = "event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+    cur = "event_time >= TIMESTAMPTZ '2026-03-15 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+    return f"""
+SELECT '{col}' AS column_name, SUM((c.share - b.share) * LN(c.share / b.share)) AS psi
+FROM (
+  SELECT l.bin, CASE WHEN COUNT(x.bin) = 0 THEN 0.0001 ELSE COUNT(x.bin)::DOUBLE / (SELECT COUNT(*) FROM t WHERE {base}) END AS share
+  FROM labels_{col} l LEFT JOIN (SELECT bin FROM binned_{col} WHERE {base}) x ON l.bin = x.bin GROUP BY l.bin) b
+JOIN (
+  SELECT l.bin, CASE WHEN COUNT(x.bin) = 0 THEN 0.0001 ELSE COUNT(x.bin)::DOUBLE / (SELECT COUNT(*) FROM t WHERE {cur}) END AS share
+  FROM labels_{col} l LEFT JOIN (SELECT bin FROM binned_{col} WHERE {cur}) x ON l.bin = x.bin GROUP BY l.bin) c
+ON b.bin = c.bin"""
+
+
+def _psi_ctes(col: str) -> str:
+    base = "event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+    return f"""
+bounds_{col} AS (SELECT MIN({col})::DOUBLE AS lo, MAX({col})::DOUBLE AS hi FROM t WHERE {base}),
+labels_{col} AS (
+  SELECT 'b' || lpad(i::VARCHAR, 2, '0') AS bin FROM range(10) r(i), bounds_{col} WHERE lo < hi
+  UNION ALL SELECT unnest(['under', 'over']) FROM bounds_{col} WHERE lo < hi
+  UNION ALL SELECT unnest(['below', 'equal', 'above']) FROM bounds_{col} WHERE lo = hi
+  UNION ALL SELECT 'null'),
+binned_{col} AS (
+  SELECT event_time, CASE
+    WHEN {col} IS NULL THEN 'null'
+    WHEN lo < hi AND {col} < lo THEN 'under'
+    WHEN lo < hi AND {col} > hi THEN 'over'
+    WHEN lo < hi THEN 'b' || lpad(LEAST(FLOOR(({col}::DOUBLE - lo) / ((hi - lo) / 10)), 9)::INTEGER::VARCHAR, 2, '0')
+    WHEN {col} < lo THEN 'below' WHEN {col} > lo THEN 'above' ELSE 'equal' END AS bin
+  FROM t, bounds_{col})"""
+
+
+_PSI_WITH = f"WITH t AS ({_TYPED_FEED}), " + ", ".join(_psi_ctes(c) for c in DRIFT_COLUMNS)
+DISTRIBUTION_DRIFT_SQL = f"""
+{_PSI_WITH}
+SELECT column_name, psi, COALESCE(psi > 0.2, FALSE) AS flagged FROM (
+{" UNION ALL ".join(_psi_sql(c) for c in DRIFT_COLUMNS)}) p
+"""
+DRIFT_MONITOR_SQL = f"""
+{_PSI_WITH}
+SELECT column_name, 'psi' AS metric, psi AS value, 0.2::DOUBLE AS threshold, COALESCE(psi > 0.2, FALSE) AS flagged FROM (
+{" UNION ALL ".join(_psi_sql(c) for c in DRIFT_COLUMNS)}) p
+UNION ALL
+SELECT column_name, 'mean_shift', shift, 0.1::DOUBLE, flagged FROM ({" UNION ALL ".join(_stats_drift_sql(c) for c in DRIFT_COLUMNS)}) m
+"""

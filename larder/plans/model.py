@@ -4,7 +4,8 @@ Features are computed from the ``prior`` orders only, so the label of a
 user's last (``train``) order never leaks into them. Every labelled line of
 those last orders is scored by a logistic regression fitted on these rows
 with Spark ML, which trains with distributed gradient steps over the
-partitions; the fitted pipeline is stored with the feature names it uses.
+partitions. The fitted pipeline is stored with the feature names it uses (its
+assembler's input columns), and the scores are stored beside it.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_reorder_model(training: DataFrame, features: list[str] = MODEL_FEATURES) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=True, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=True, maxIter=25)
     return Pipeline(stages=[assembler, lr]).fit(training)
 
 
@@ -60,10 +61,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def reorder_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the reorder model on the users' features and score every labelled line."""
+    root = job_dir(spark, "models", input_key(data_dir))
     rows = labelled_lines(spark, data_dir).join(prior_features(spark, data_dir), "user_id", "inner")
-    rows = rows.withColumn("label", F.col("label").cast("double"))
-    model = fit_reorder_model(rows)
-    model.write().overwrite().save(job_dir(spark, "models", input_key(data_dir), "reorder"))
-    return score(model, rows).select(
-        "order_id", "product_id", "user_id", F.col("label").cast("int").alias("label"), "p_reorder"
-    )
+    rows = rows.withColumn("label", F.col("label").cast("double")).persist()
+    try:
+        model = fit_reorder_model(rows)
+        model.write().overwrite().save(f"{root}/reorder")
+        scored = score(model, rows).select(
+            "order_id", "product_id", "user_id", F.col("label").cast("int").alias("label"), "p_reorder"
+        )
+        scored.write.mode("overwrite").parquet(f"{root}/scores")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{root}/scores")

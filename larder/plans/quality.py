@@ -335,3 +335,4 @@ v AS (
   UNION ALL SELECT 'reordered_null_rate', no_flag::DOUBLE / silver, 0.01 FROM n)
 SELECT check_name, value, COALESCE(value <= lim, FALSE) AS passed FROM v
 """
+RULES_FOR_TAG_SQL = "SELECT name, \"constraint\" FROM quality_rules WHERE tag = 'order_validity_check'"

@@ -245,3 +245,7 @@ FROM (SELECT *, COUNT(*) OVER (PARTITION BY order_id) AS versions,
       FROM ({_FEED}) f) x
 WHERE rn = 1
 """
+FEED_INGEST_STREAM_SQL = f"""
+SELECT event_id, order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,
+       days_since_prior_order, event_time, arrival_time FROM ({_FEED}) f
+"""
