@@ -1,12 +1,13 @@
 """Typed raw tables, the silver order-line join and the user features.
 
 Typed views read numeric text leniently (``larder.functions.lenient_int``).
-Silver joins orders to their lines on ``order_id`` and lines to products on
-``product_id``. Both are plain inner equi-joins and Catalyst picks the
-strategy: a side whose measured size is under the broadcast threshold is
-broadcast (adaptive execution re-checks it at run time), anything larger is a
-sort-merge join whose skewed partitions adaptive execution splits. That matters
-for ``product_id``: one product sits in about a tenth of all lines.
+Silver joins lines to products on ``product_id`` and the result to orders on
+``order_id``. Both are plain inner equi-joins and Catalyst picks the strategy:
+a side whose measured size is under the broadcast threshold is broadcast
+(adaptive execution re-checks it at run time), anything larger is a sort-merge
+join. The product join comes first on purpose: one product sits in about a
+tenth of all lines, and adaptive execution splits a skewed partition only in a
+join whose two sides are shuffled straight from their inputs.
 """
 
 from __future__ import annotations
@@ -55,16 +56,14 @@ def append_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def join_silver(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Inner-join orders to lines on order_id, then to products on product_id.
+    """Inner-join lines to products on product_id and to orders on order_id.
 
-    Unmatched or NULL keys leave; repeated rows on either side multiply. The
+    The same rows as joining orders to lines first (inner joins commute):
+    unmatched or NULL keys leave; repeated rows on either side multiply. The
     result starts with ``product_id, order_id``.
     """
-    return (
-        orders.join(lines, "order_id", "inner")
-        .join(products, "product_id", "inner")
-        .select(*SILVER_COLUMNS)
-    )
+    with_products = lines.join(products, "product_id", "inner")
+    return orders.join(with_products, "order_id", "inner").select(*SILVER_COLUMNS)
 
 
 def typed_orders_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +126,15 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_user_features(spark: SparkSession, data_dir: str, cohort=COHORT) -> DataFrame:
-    """User features for a listed cohort; the filter reaches the orders scan."""
-    silver = feat.cohort_filter(silver_of(spark, data_dir), cohort)
+    """User features for a listed cohort only.
+
+    The cohort filter reaches the orders scan, and lines are cut to the cohort's
+    orders by a semi join before they meet products, so the work follows the
+    cohort, not the whole line table.
+    """
+    orders = feat.cohort_filter(typed_orders_of(spark, data_dir), cohort)
+    lines = typed_lines_of(spark, data_dir).join(orders.select("order_id"), "order_id", "left_semi")
+    silver = join_silver(orders, lines, read_raw(spark, data_dir, "products"))
     return feat.user_features(silver)
 
 
