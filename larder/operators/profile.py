@@ -107,7 +107,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                 F.col("_rows").alias("rows"),
                 F.col(f"_n{i}").cast("bigint").alias("nulls"),
                 F.col(f"_b{i}").cast("bigint").alias("blanks"),
-                ((F.col(f"_n{i}") + F.col(f"_b{i}")) / F.col("_rows")).alias("null_rate"),
+                F.try_divide(F.col(f"_n{i}") + F.col(f"_b{i}"), F.col("_rows")).cast("double").alias("null_rate"),
             )
             for i, c in enumerate(df.columns)
         ]

@@ -152,7 +152,7 @@ def feed_daily_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     events = typed_feed(feed_events(spark, data_dir))
     rules = q.load_rules(read_raw(spark, data_dir, "quality_rules"), "order_validity_check", events)
     return rule_counts_by(events, rules, utc_date("event_time").alias("day")).select(
-        "day", "rule", "passed", "failed", (F.col("failed") / (F.col("passed") + F.col("failed"))).alias("fail_rate")
+        "day", "rule", "passed", "failed", F.try_divide(F.col("failed"), F.col("passed") + F.col("failed")).cast("double").alias("fail_rate")
     )
 
 

@@ -234,20 +234,20 @@ def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     order_checks = [
         q.ColumnCheck(
             "user_null_rate",
-            F.count_if(F.col("user_id").isNull()) / F.count(F.lit(1)),
+            F.try_divide(F.count_if(F.col("user_id").isNull()), F.count(F.lit(1))),
             value <= 0.005,
         ),
         q.ColumnCheck("gap_mean", F.avg("days_since_prior_order"), value.between(0, 30)),
         q.ColumnCheck(
             "dow_bad_rate",
-            F.count_if(~F.coalesce(F.col("order_dow").between(0, 6), F.lit(False))) / F.count(F.lit(1)),
+            F.try_divide(F.count_if(~F.coalesce(F.col("order_dow").between(0, 6), F.lit(False))), F.count(F.lit(1))),
             value <= 0.01,
         ),
     ]
     line_checks = [
         q.ColumnCheck(
             "reordered_bad_rate",
-            F.count_if(~F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))) / F.count(F.lit(1)),
+            F.try_divide(F.count_if(~F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))), F.count(F.lit(1))),
             value <= 0.01,
         ),
     ]
@@ -281,10 +281,10 @@ def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = silver_counts.unionByName(line_counts).agg(*[F.sum(c).alias(c) for c in silver_counts.columns])
     silver_rows = F.col("silver").cast("double")
     checks = [
-        ("line_loss_rate", F.lit(1.0) - silver_rows / F.col("lines"), 0.01),
-        ("user_null_rate", F.col("no_user") / silver_rows, 0.005),
-        ("order_number_null_rate", F.col("no_order_number") / silver_rows, 0.005),
-        ("reordered_null_rate", F.col("no_reordered") / silver_rows, 0.01),
+        ("line_loss_rate", F.lit(1.0) - F.try_divide(silver_rows, F.col("lines")), 0.01),
+        ("user_null_rate", F.try_divide(F.col("no_user"), silver_rows), 0.005),
+        ("order_number_null_rate", F.try_divide(F.col("no_order_number"), silver_rows), 0.005),
+        ("reordered_null_rate", F.try_divide(F.col("no_reordered"), silver_rows), 0.01),
     ]
     rows = F.array(
         *[

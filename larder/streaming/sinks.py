@@ -8,6 +8,11 @@ the same rows, so the replay overwrites instead of appending twice.
 
 ``latest_rows`` reads the log back as a table: per key, the row of the highest
 batch id. Reading is one grouped aggregate with partial aggregation.
+
+``compact`` bounds that read for long-running streams: it stores the latest
+rows as of the newest batch as a snapshot; later reads take the newest
+snapshot plus only the batches after it (the ``batch_id`` filter prunes the
+older folders, which are left in place).
 """
 
 from __future__ import annotations
@@ -37,12 +42,51 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.parquet(path)
 
 
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    from larder.sources.versioned import complete_versions
+
+    versions = complete_versions(spark, _snapshot_root(path))
+    return versions[-1] if versions else None
+
+
+def _with_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The log as seen after the newest snapshot: snapshot rows plus newer batches."""
+    from larder.sources.versioned import version_path
+
+    log = read_log(spark, path)
+    snap = _latest_snapshot(spark, path)
+    if snap is None:
+        return log
+    snapshot = spark.read.parquet(version_path(_snapshot_root(path), snap))
+    return snapshot.unionByName(log.where(F.col("batch_id") > F.lit(snap)))
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the newest micro-batch; ``batch_id`` dropped."""
-    log = read_log(spark, path)
+    log = _with_snapshot(spark, path)
     return latest_by(log, keys, [F.col("batch_id")]).drop("batch_id")
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Store the latest rows as of the newest batch as a snapshot; returns its batch id.
+
+    Safe to run while no batch is being written; a rerun rewrites the same snapshot.
+    """
+    from larder.sources.versioned import version_path
+
+    log = _with_snapshot(spark, path)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    latest = latest_by(log, keys, [F.col("batch_id")]).withColumn("batch_id", F.lit(newest).cast(log.schema["batch_id"].dataType))
+    latest.write.mode("overwrite").parquet(version_path(_snapshot_root(path), int(newest)))
+    return int(newest)
+
+
 def run_available(writer, timeout_seconds: float | None = None):
     """Start a stream that processes everything available now, and wait for it."""
     query = writer.trigger(availableNow=True).start()

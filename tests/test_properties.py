@@ -206,3 +206,9 @@ def test_reorder_model_beats_bar_and_keeps_lines(spark, sf001):
     auc_model = ev.evaluate(scored.select(F.col("p_reorder").alias("score"), F.col("label").cast("double").alias("y")))
     auc_base = ev.evaluate(rows.select(F.col("pct_reorders").alias("score"), F.col("label").cast("double").alias("y")))
     assert auc_model >= auc_base - 0.02
+
+
+def test_empty_tables_give_null_rates_not_errors(spark):
+    empty = spark.createDataFrame([], "a STRING, b BIGINT")
+    rows = prof.null_profile(empty, "t").collect()
+    assert [(r["rows"], r["null_rate"]) for r in rows] == [(0, None), (0, None)]

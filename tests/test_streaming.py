@@ -114,3 +114,18 @@ def test_daily_dates_are_utc(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_compacted_log_reads_the_same(spark, scratch_dir):
+    from larder.streaming.sinks import compact
+
+    log = os.path.join(scratch_dir, "log")
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), log, 0)
+    write_batch(spark.createDataFrame([(1, "c")], "k INT, v STRING"), log, 1)
+    before = sorted(map(tuple, latest_rows(spark, log, ["k"]).collect()))
+    assert compact(spark, log, ["k"]) == 1
+    assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == before
+    write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k INT, v STRING"), log, 2)
+    assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(1, "c"), (2, "d"), (3, "e")]
+    assert compact(spark, log, ["k"]) == 2
+    assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(1, "c"), (2, "d"), (3, "e")]
