@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,7 @@ def rule_status(
     staged = (
         rules.select("tag", "name", "constraint")
         .withColumn("target_table", F.try_element_at(tag_map, F.col("tag")))
-        .withColumn("_same_name", F.count(F.lit(1)).over(_by_tag_name()))
+        .withColumn("_same_name", F.count(F.lit(1)).over(Window.partitionBy("tag", "name")))
         .withColumn(
             "status",
             F.when(F.col("target_table").isNull(), F.lit("unknown_tag"))
@@ -119,12 +119,6 @@ def rule_status(
     )
 
 
-def _by_tag_name():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("tag", "name")
-
-
 def collect_rules(rules: DataFrame) -> list[tuple[str, str, str]]:
     """Read the rule table once: ``(tag, name, constraint)`` of rows with all three filled.
 

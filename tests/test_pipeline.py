@@ -4,7 +4,6 @@ import csv
 import datetime as dt
 import os
 
-import pytest
 
 from larder.plans import pipeline
 from larder.sources.raw import RAW_SCHEMAS

@@ -2,9 +2,7 @@
 
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from larder.functions import utc_date
