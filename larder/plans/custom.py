@@ -10,6 +10,7 @@ not lines.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +24,22 @@ STREAK_SCHEMA = "user_id BIGINT, orders INT, longest_reorder_streak INT"
 
 def longest_reorder_streak(orders: pd.DataFrame) -> pd.DataFrame:
     """One user's orders -> the longest run of consecutive orders with a reorder."""
-    orders = orders.sort_values("order_number")
+    numbers = orders["order_number"].to_numpy()
+    flags = orders["has_reorder"].to_numpy(dtype=bool)
+    ranked = np.argsort(numbers, kind="stable")
     best = run = 0
     previous = None
-    for number, has_reorder in zip(orders["order_number"], orders["has_reorder"]):
+    for number, has_reorder in zip(numbers[ranked].tolist(), flags[ranked].tolist()):
         consecutive = previous is not None and number == previous + 1
         run = (run + 1 if consecutive else 1) if has_reorder else 0
         best = max(best, run)
         previous = number
     return pd.DataFrame(
-        {"user_id": [orders["user_id"].iloc[0]], "orders": [len(orders)], "longest_reorder_streak": [best]}
+        {
+            "user_id": orders["user_id"].to_numpy()[:1],
+            "orders": np.array([len(numbers)], dtype=np.int32),
+            "longest_reorder_streak": np.array([best], dtype=np.int32),
+        }
     )
 
 
