@@ -28,8 +28,14 @@ PSI_THRESHOLD = 0.2
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each event once; repeated deliveries of an event are identical copies."""
-    return feed.dropDuplicates(["event_id"])
+    """Each event once.
+
+    Repeated deliveries of an event are identical copies, so a whole-row
+    ``distinct`` keeps exactly one per event_id. It plans as a hash aggregate
+    with map-side reduction, where ``dropDuplicates(["event_id"])`` would sort
+    every row on both sides of the shuffle.
+    """
+    return feed.distinct()
 
 
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:

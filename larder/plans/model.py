@@ -39,7 +39,7 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         typed_orders_of(spark, data_dir)
         .select("order_id", "user_id")
         .where(F.col("user_id").isNotNull())
-        .dropDuplicates(["order_id"])
+        .distinct()
     )
     return labels.join(users, "order_id", "inner")
 
