@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system, path object and JVM view for ``path`` (any scheme Spark can read)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -21,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the versions under ``path`` whose write finished."""
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = filesystem(spark, path)
     if not fs.exists(p):
         return []
     out = []

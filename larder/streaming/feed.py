@@ -30,7 +30,7 @@ from larder.plans import sql_text
 from larder.plans.feed import FEED_INT_COLUMNS, is_late
 from larder.sources.raw import RAW_SCHEMAS, read_raw
 from larder.storage import input_key, job_dir
-from larder.streaming.sinks import latest_rows, read_log, run_available, write_batch
+from larder.streaming.sinks import compact_if_due, latest_rows, read_log, run_available, write_batch
 
 FEED_SCHEMA = RAW_SCHEMAS["order_feed"]
 DEDUP_DELAY = "1 hour"
@@ -105,6 +105,7 @@ def run_latest_order_state(stream: DataFrame, state_path: str, checkpoint: str)
 
 
 def read_order_state(spark: SparkSession, state_path: str) -> DataFrame:
+    compact_if_due(spark, state_path, ["order_id"])
     state = latest_rows(spark, state_path, ["order_id"])
     return state.select(
         "order_id",
@@ -153,6 +154,7 @@ def stream_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .foreachBatch(lambda df, batch_id: write_batch(df, f"{root}/state", batch_id))
     )
     run_available(writer)
+    compact_if_due(spark, f"{root}/state", ["window_start"])
     state = latest_rows(spark, f"{root}/state", ["window_start"])
     rows = F.array(
         *[
@@ -186,6 +188,7 @@ def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .foreachBatch(lambda df, batch_id: write_batch(df, f"{root}/state", batch_id))
     )
     run_available(writer)
+    compact_if_due(spark, f"{root}/state", ["window_start", "order_id"])
     state = latest_rows(spark, f"{root}/state", ["window_start", "order_id"])
     return state.groupBy("window_start", "window_end").agg(
         F.sum("events").cast("bigint").alias("events"),

@@ -87,6 +87,33 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
     return int(newest)
 
 
+COMPACT_EVERY = 50
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the micro-batches stored under ``path``."""
+    from larder.sources.versioned import filesystem
+
+    fs, p, _ = filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
+            out.append(int(name[len("batch_id="):]))
+    return sorted(out)
+
+
+def compact_if_due(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY) -> int | None:
+    """Compact when ``every`` or more batches were stored since the newest snapshot."""
+    snap = _latest_snapshot(spark, path)
+    pending = [b for b in batch_ids(spark, path) if snap is None or b > snap]
+    if len(pending) >= every:
+        return compact(spark, path, keys)
+    return snap
+
+
 def run_available(writer, timeout_seconds: float | None = None):
     """Start a stream that processes everything available now, and wait for it."""
     query = writer.trigger(availableNow=True).start()

@@ -127,3 +127,15 @@ def test_compacted_log_reads_the_same(spark, scratch_dir):
     assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(1, "c"), (2, "d"), (3, "e")]
     assert compact(spark, log, ["k"]) == 2
     assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_compaction_runs_when_due(spark, scratch_dir):
+    from larder.streaming.sinks import batch_ids, compact_if_due
+
+    log = os.path.join(scratch_dir, "log")
+    for i in range(4):
+        write_batch(spark.createDataFrame([(i % 2, f"v{i}")], "k INT, v STRING"), log, i)
+    assert batch_ids(spark, log) == [0, 1, 2, 3]
+    assert compact_if_due(spark, log, ["k"], every=5) is None
+    assert compact_if_due(spark, log, ["k"], every=4) == 3
+    assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(0, "v2"), (1, "v3")]
