@@ -149,7 +149,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.approx_quantiles(feat.user_features(silver_of(spark, data_dir)), feat.FEATURE_COLUMNS, QUANTILES)
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 FEATURE_PROFILE_SQL = f"""
 WITH f AS ({basket.USER_FEATURES_SQL})

@@ -163,7 +163,7 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 TYPED_ORDERS_SQL = sql_text.typed_orders_select()
 TYPED_ORDER_LINES_SQL = sql_text.TYPED_LINES_UNION

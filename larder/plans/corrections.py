@@ -172,7 +172,7 @@ def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table_merge_at(spark, data_dir, job_dir(spark, "features", input_key(data_dir)))
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 _FEED_TYPED = (
     "SELECT order_id, user_id, eval_set, "

@@ -62,7 +62,7 @@ def grouped_custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 LONGEST_REORDER_STREAK_SQL = f"""
 WITH orders AS (

@@ -230,7 +230,7 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.where(F.col("run_time") == F.lit(run_time).cast("timestamp")).drop("run_time")
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 _FEED = sql_text.distinct_feed_sql()
 _TYPED_FEED = (

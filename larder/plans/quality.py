@@ -299,7 +299,7 @@ def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 NORMALIZED_WEEKDAY_SQL = f"""
 SELECT order_id, order_dow AS raw_dow,

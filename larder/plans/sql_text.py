@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that tests run in DuckDB.
+"""Building blocks of the SQL restatements that tests run in DuckDB.
 
 The jobs themselves never run this SQL; it restates, in a second engine, what
 each job returns, over the raw tables registered as views by name.

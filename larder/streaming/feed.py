@@ -226,7 +226,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("event_id", "order_id", "event_time", "arrival_time", "failed_rules")
 
 
-# Reference SQL (DuckDB) for tests ----------------------------------------------------------------
+# The same results restated as DuckDB SQL, for tests ------------------------------------------------
 
 _FEED = sql_text.distinct_feed_sql()
 ORDERS_PER_HOUR_SQL = f"""

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL against slow, obvious versions of themselves."""
+"""Jobs that SQL cannot restate, against slow, obvious versions of themselves."""
 
 from pyspark.sql import functions as F
 
