@@ -15,7 +15,7 @@ import argparse
 import importlib
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from larder.session import builder
 
 
 def resolve(job: str):
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     fn = resolve(args.job)
-    spark = SparkSession.builder.appName(f"larder {args.job}").getOrCreate()
+    spark = builder(f"larder {args.job}").getOrCreate()
     result = fn(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

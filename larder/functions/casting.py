@@ -6,12 +6,14 @@ Exports write numeric order fields as text with stray forms: padding
 drops the fraction toward zero, like Spark's non-ANSI cast, and gives NULL for
 everything else (empty text, names, exponents, values beyond 32 bits).
 
-Plain digit text (up to nine digits, which always fits 32 bits) is cast
-directly. Anything else takes one ``regexp_replace`` that turns every readable
-form into plain digits, then a ``try_cast``: a ``try_cast`` that fails
-(``'15.0'`` under ANSI rules) pays for a caught exception per value, so only
-the few unreadable texts reach that case. All of it stays inside whole-stage
-code generation.
+Plain numbers (digits with at most one point, whole part up to nine digits,
+which always fits 32 bits) are read with string functions and a cast that
+cannot fail. Anything else (signs, padding, junk) takes one ``regexp_replace``
+that turns every readable form into plain digits, then a ``try_cast``: a
+``try_cast`` that fails (``'15.0'`` under ANSI rules) pays for a caught
+exception per value, so only the few unreadable texts reach that case. All of
+it stays inside whole-stage code generation; keeping the common case cheap
+matters because the optimizer may copy the expression into pushed-down filters.
 """
 
 from __future__ import annotations
@@ -33,9 +35,12 @@ LENIENT_INT_REWRITE = "${sign}0${whole}"
 def lenient_int(col: Column | str) -> Column:
     """Read text as a 32-bit integer, truncating a fraction; NULL when not a number."""
     c = F.col(col) if isinstance(col, str) else col
-    plain = F.length(c).between(1, 9) & (F.length(F.translate(c, "0123456789", "")) == 0)
+    rest = F.translate(c, "0123456789", "")
+    whole = F.substring_index(c, ".", 1)
+    plain = (F.length(c) >= 1) & ((rest == F.lit("")) | (rest == F.lit("."))) & (F.length(whole) <= 9)
+    plain_value = F.when(whole == F.lit(""), F.lit(0)).otherwise(whole.cast("int"))
     rewritten = F.regexp_replace(c, F.lit(LENIENT_INT_PATTERN), F.lit(LENIENT_INT_REWRITE)).try_cast("int")
-    return F.when(plain, c.cast("int")).otherwise(rewritten)
+    return F.when(plain, plain_value).otherwise(rewritten)
 
 
 def read_ints(df: DataFrame, columns: Iterable[str]) -> DataFrame:

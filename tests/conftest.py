@@ -2,7 +2,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from larder.session import builder
 
 
 def data_root() -> str:
@@ -14,12 +15,10 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="larder-tests-")
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("larder-tests")
+        builder("larder-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
