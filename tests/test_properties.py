@@ -212,3 +212,32 @@ def test_empty_tables_give_null_rates_not_errors(spark):
     empty = spark.createDataFrame([], "a STRING, b BIGINT")
     rows = prof.null_profile(empty, "t").collect()
     assert [(r["rows"], r["null_rate"]) for r in rows] == [(0, None), (0, None)]
+
+
+def test_cohort_kept_as_table_uses_semi_join(spark, sf001):
+    silver = basket.silver_lines(spark, sf001)
+    cohort = spark.createDataFrame([(3,), (17,), (42,), (3,)], "id BIGINT")
+    by_table = feat.user_features(feat.cohort_filter(silver, cohort))
+    by_list = basket.cohort_user_features(spark, sf001)
+    assert sorted(map(tuple, by_table.collect())) == sorted(map(tuple, by_list.collect()))
+
+
+def test_hour_windows_align_to_utc_in_any_session_zone(spark):
+    from larder.plans.feed import hourly_orders
+
+    # Made-up events a few minutes either side of a UTC hour.
+    events = spark.createDataFrame(
+        [
+            (1, 10, dt.datetime(2026, 3, 2, 9, 59, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)),
+            (2, 11, dt.datetime(2026, 3, 2, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)),
+        ],
+        "event_id BIGINT, order_id BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = hourly_orders(events).select(F.unix_seconds("window_start").alias("s"), "events", "late").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    starts = sorted((r["s"], r["events"], r["late"]) for r in rows)
+    nine = int(dt.datetime(2026, 3, 2, 9, 0, tzinfo=dt.timezone.utc).timestamp())
+    assert starts == [(nine, 1, 0), (nine + 3600, 1, 1)]
