@@ -13,6 +13,8 @@ events. Every job here
 * writes with an exactly-once sink: the file sink for append-only tables, or
   per-batch folders (``larder.streaming.sinks``) for update-mode state.
 
+Jobs that apply rules keep their state per rule set (``rules_key``), so a
+changed rule table starts fresh state instead of resuming incompatible counts.
 Aggregates keyed by event-time window or by order keep no event-time
 watermark, so events are counted however late they arrive; their state grows
 with the number of windows or orders, which a RocksDB state store holds on
@@ -21,6 +23,8 @@ disk.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +60,8 @@ def typed_events(stream: DataFrame) -> DataFrame:
     return stream.withColumns({c: lenient_int(c) for c in FEED_INT_COLUMNS})
 
 
-def _state_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    return job_dir(spark, "stream", input_key(data_dir), job)
+def _state_dir(spark: SparkSession, data_dir: str, *job: str) -> str:
+    return job_dir(spark, "stream", input_key(data_dir), *job)
 
 
 # Append-only event table -----------------------------------------------------------------------
@@ -132,6 +136,12 @@ def _order_rules(spark: SparkSession, data_dir: str, typed: DataFrame) -> list[q
     return q.load_rules(read_raw(spark, data_dir, "quality_rules"), "order_validity_check", typed)
 
 
+def rules_key(rules: list[q.Rule]) -> str:
+    """A short name for a rule set: stream state built under other rules is kept apart."""
+    text = "\n".join(f"{r.name}\t{r.constraint}" for r in rules)
+    return "rules-" + hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
 def window_rule_stream(events: DataFrame, rules: list[q.Rule]) -> DataFrame:
     """Per one-hour event-time window: events and passing events per rule."""
     return typed_events(events).groupBy(F.window("event_time", "1 hour").alias("w")).agg(
@@ -142,9 +152,9 @@ def window_rule_stream(events: DataFrame, rules: list[q.Rule]) -> DataFrame:
 
 def stream_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing and failing events per rule and hourly event-time window, from the stream."""
-    root = _state_dir(spark, data_dir, "rule_windows")
     stream = read_feed_stream(spark, data_dir)
     rules = _order_rules(spark, data_dir, typed_events(stream))
+    root = _state_dir(spark, data_dir, "rule_windows", rules_key(rules))
     counts = window_rule_stream(distinct_events(stream), rules).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", *[f"p{i}" for i in range(len(rules))]
     )
@@ -212,10 +222,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Clean events go to one table and failing events, with the rules they
     broke, to a quarantine table; returns the quarantined events.
     """
-    root = _state_dir(spark, data_dir, "quarantine")
     stream = read_feed_stream(spark, data_dir)
     typed = typed_events(distinct_events(stream))
     rules = _order_rules(spark, data_dir, typed_events(stream))
+    root = _state_dir(spark, data_dir, "quarantine", rules_key(rules))
     writer = (
         typed.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/checkpoint")
