@@ -92,12 +92,30 @@ def user_features(silver: DataFrame) -> DataFrame:
     number. The first level groups by ``(user_id, order_number)`` keeping the
     NULL order-number group for the percentage; the second level groups by user.
     """
+    rows = silver.select(
+        *ORDER_KEYS,
+        "days_since_prior_order",
+        F.lit(1).cast("bigint").alias("lines"),
+        F.col("reordered").cast("bigint").alias("reorders"),
+    )
+    return user_features_from_orders(rows)
+
+
+def user_features_from_orders(orders: DataFrame) -> DataFrame:
+    """The three user features from rows already reduced per order.
+
+    ``orders`` holds ``user_id, order_number, days_since_prior_order`` with
+    ``lines`` (silver rows the row stands for) and ``reorders`` (their sum of
+    reordered, NULL when all are NULL). Silver itself is the case of one line
+    per row; ``plans.basket.order_lines_summary`` gives one row per order, so
+    lines need not travel through the order join.
+    """
     per_order = (
-        _with_user(silver)
+        _with_user(orders)
         .groupBy(*ORDER_KEYS)
         .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.sum("reordered").alias("_reorders"),
+            F.sum("lines").alias("_lines"),
+            F.sum("reorders").alias("_reorders"),
             F.min("days_since_prior_order").alias("_gap"),
         )
     )

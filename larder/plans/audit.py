@@ -16,7 +16,7 @@ from larder.functions import lenient_int
 from larder.operators import features as feat
 from larder.operators import profile as prof
 from larder.plans import basket, sql_text
-from larder.plans.basket import LINE_INT_COLUMNS, ORDER_INT_COLUMNS, silver_of, typed_orders_of
+from larder.plans.basket import LINE_INT_COLUMNS, ORDER_INT_COLUMNS, typed_orders_of
 from larder.sources.raw import read_raw
 
 RAW_TABLES = ["aisles", "departments", "products", "shop_orders", "lines_prior", "lines_train", "order_feed"]
@@ -127,12 +127,12 @@ def order_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, stddev, min and max of every feature-table column, stamped with one run time."""
-    return prof.summary_snapshot(feat.user_features(silver_of(spark, data_dir)))
+    return prof.summary_snapshot(basket.user_features(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed profile of the three feature columns."""
-    profile = prof.column_profile(feat.user_features(silver_of(spark, data_dir)), feat.FEATURE_COLUMNS)
+    profile = prof.column_profile(basket.user_features(spark, data_dir), feat.FEATURE_COLUMNS)
     return profile.select(
         "column_name",
         F.col("count").cast("bigint").alias("count"),
@@ -146,7 +146,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each user feature from a bounded-size sketch."""
-    return prof.approx_quantiles(feat.user_features(silver_of(spark, data_dir)), feat.FEATURE_COLUMNS, QUANTILES)
+    return prof.approx_quantiles(basket.user_features(spark, data_dir), feat.FEATURE_COLUMNS, QUANTILES)
 
 
 # The same results restated as DuckDB SQL, for tests ------------------------------------------------

@@ -66,6 +66,35 @@ def join_silver(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     return orders.join(with_products, "order_id", "inner").select(*SILVER_COLUMNS)
 
 
+def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver reduced to one row per order row: its line count and reorder sum.
+
+    The same totals as silver: each line counts once per product row with its
+    product_id (products are keyed, so once) and once per copy of its order
+    row. Lines are reduced per order right after the product join, with partial
+    aggregation before the shuffle, so the order join and everything after it
+    move one row per order instead of one per line. Orders without lines leave.
+    """
+    weights = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_w"))
+    per_order = (
+        lines.join(weights, "product_id", "inner")
+        .groupBy("order_id")
+        .agg(
+            F.sum("_w").alias("lines"),
+            F.sum(F.col("_w") * F.col("reordered")).alias("reorders"),
+        )
+    )
+    return orders.join(per_order, "order_id", "inner")
+
+
+def features_of(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """User features of the silver join of these tables, without building silver."""
+    summary = order_lines_summary(orders, lines, products)
+    return feat.user_features_from_orders(
+        summary.select(*feat.ORDER_KEYS, "days_since_prior_order", "lines", "reorders")
+    )
+
+
 def typed_orders_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_orders(read_raw(spark, data_dir, "shop_orders"))
 
@@ -122,7 +151,9 @@ def avg_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder percentage, average days between orders and average order size per user."""
-    return feat.user_features(silver_of(spark, data_dir))
+    return features_of(
+        typed_orders_of(spark, data_dir), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products")
+    )
 
 
 def cohort_user_features(spark: SparkSession, data_dir: str, cohort=COHORT) -> DataFrame:
@@ -134,8 +165,7 @@ def cohort_user_features(spark: SparkSession, data_dir: str, cohort=COHORT) -> D
     """
     orders = feat.cohort_filter(typed_orders_of(spark, data_dir), cohort)
     lines = typed_lines_of(spark, data_dir).join(orders.select("order_id"), "order_id", "left_semi")
-    silver = join_silver(orders, lines, read_raw(spark, data_dir, "products"))
-    return feat.user_features(silver)
+    return features_of(orders, lines, read_raw(spark, data_dir, "products"))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from larder.operators import profile as prof
 from larder.operators.corrections import latest_by
 from larder.plans import basket as basket_sql
 from larder.plans import sql_text
-from larder.plans.basket import join_silver, silver_of, typed_lines_of, type_orders
+from larder.plans.basket import features_of, typed_lines_of, type_orders
 from larder.plans.feed import MEAN_SHIFT_THRESHOLD
 from larder.sources import versioned
 from larder.sources.raw import read_raw
@@ -61,18 +61,20 @@ def corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_orders(order_candidates(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_feed")))
 
 
-def corrected_silver(orders: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_silver(orders.select("order_id", *ORDER_FIELDS), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products"))
+def corrected_features_of(orders: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    return features_of(
+        orders.select("order_id", *ORDER_FIELDS), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products")
+    )
 
 
 def corrected_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features recomputed on orders with the feed's late rows and corrections folded in."""
-    return feat.user_features(corrected_silver(corrected_orders(spark, data_dir), spark, data_dir))
+    return corrected_features_of(corrected_orders(spark, data_dir), spark, data_dir)
 
 
 def feature_shift_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far corrections move each feature's mean, in baseline standard deviations."""
-    base = feat.user_features(silver_of(spark, data_dir))
+    base = basket_sql.user_features(spark, data_dir)
     current = corrected_user_features(spark, data_dir)
     return prof.compare_means(base, current, feat.FEATURE_COLUMNS, MEAN_SHIFT_THRESHOLD)
 
@@ -150,10 +152,10 @@ def feature_table_merge_at(spark: SparkSession, data_dir: str, table_path: str)
     """
     stored = versioned.read_current(spark, table_path)
     if stored is None:
-        stored = versioned.write_next(feat.user_features(silver_of(spark, data_dir)), table_path)
+        stored = versioned.write_next(basket_sql.user_features(spark, data_dir), table_path)
     orders = corrected_orders(spark, data_dir)
     touched = touched_users(spark, data_dir, orders)
-    recomputed = feat.user_features(corrected_silver(orders.join(touched, "user_id", "left_semi"), spark, data_dir))
+    recomputed = corrected_features_of(orders.join(touched, "user_id", "left_semi"), spark, data_dir)
     before = stored.join(touched, "user_id", "left_semi")
     after = recomputed.select(*stored.columns)
     changed = before.exceptAll(after).unionByName(after.exceptAll(before))

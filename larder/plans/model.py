@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import lenient_int
 from larder.operators import features as feat
-from larder.plans.basket import silver_of, typed_orders_of
+from larder.plans.basket import features_of, typed_lines_of, typed_orders_of
 from larder.sources.raw import read_raw
 from larder.storage import input_key, job_dir
 
@@ -46,7 +46,8 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features from silver rows of prior orders only."""
-    return feat.user_features(silver_of(spark, data_dir).where(F.col("eval_set") == F.lit("prior")))
+    prior = typed_orders_of(spark, data_dir).where(F.col("eval_set") == F.lit("prior"))
+    return features_of(prior, typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products"))
 
 
 def fit_reorder_model(training: DataFrame, features: list[str] = MODEL_FEATURES) -> PipelineModel:
