@@ -69,19 +69,20 @@ def join_silver(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Silver reduced to one row per order row: its line count and reorder sum.
 
-    The same totals as silver: each line counts once per product row with its
-    product_id (products are keyed, so once) and once per copy of its order
-    row. Lines are reduced per order right after the product join, with partial
+    The same totals as silver: a line counts once per product row with its
+    product_id (the inner join repeats it) and once per copy of its order row.
+    Lines are reduced per order right after the product join, with partial
     aggregation before the shuffle, so the order join and everything after it
-    move one row per order instead of one per line. Orders without lines leave.
+    move one row per order instead of one per line. The product join keeps both
+    sides shuffled straight from their scans, so adaptive execution can still
+    split the hot product. Orders without lines leave.
     """
-    weights = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_w"))
     per_order = (
-        lines.join(weights, "product_id", "inner")
+        lines.join(products.select("product_id"), "product_id", "inner")
         .groupBy("order_id")
         .agg(
-            F.sum("_w").alias("lines"),
-            F.sum(F.col("_w") * F.col("reordered")).alias("reorders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("reordered").cast("bigint")).alias("reorders"),
         )
     )
     return orders.join(per_order, "order_id", "inner")

@@ -62,7 +62,13 @@ def test_hot_product_is_split_and_counted_whole(spark):
         assert "SortMergeJoin(skew=true)" in buf.getvalue()
         users = feat.user_features(silver)
         assert users.count() == 300
-        assert users.agg(F.sum(F.col("avg_order_size") * 0 + 1)).first()[0] == 300
+        fused = basket.features_of(basket.type_orders(orders), basket.type_lines(lines), products)
+        fused.collect()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            fused.explain()
+        assert "SortMergeJoin(skew=true)" in buf.getvalue()
+        assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, users.collect()))
     finally:
         for k, v in saved.items():
             if v is None:
