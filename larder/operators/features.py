@@ -36,17 +36,32 @@ def _orders(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(USER).isNotNull() & F.col("order_number").isNotNull())
 
 
+def silver_rows(silver: DataFrame) -> DataFrame:
+    """Silver in the per-order row form: each line stands for one line."""
+    return silver.select(
+        *ORDER_KEYS,
+        "days_since_prior_order",
+        F.lit(1).cast("bigint").alias("lines"),
+        F.col("reordered").cast("bigint").alias("reorders"),
+    )
+
+
 def pct_reorders(silver: DataFrame) -> DataFrame:
     """Per user, 100 * (sum of reordered, NULL as 0) / (all the user's rows).
 
     NULL flags stay in the denominator, so a user whose flags are all NULL gets
     0; this is deliberately not ``avg(reordered)``.
     """
+    return pct_reorders_from_orders(silver_rows(silver))
+
+
+def pct_reorders_from_orders(orders: DataFrame) -> DataFrame:
+    """``pct_reorders`` from rows reduced per order (``lines``, ``reorders``)."""
     return (
-        _with_user(silver)
+        _with_user(orders)
         .groupBy(USER)
         .agg(
-            (F.coalesce(F.sum("reordered"), F.lit(0)).cast("double") * F.lit(100.0) / F.count(F.lit(1))).alias(
+            (F.coalesce(F.sum("reorders"), F.lit(0)).cast("double") * F.lit(100.0) / F.sum("lines")).alias(
                 "pct_reorders"
             )
         )
@@ -55,8 +70,12 @@ def pct_reorders(silver: DataFrame) -> DataFrame:
 
 def order_gaps(silver: DataFrame) -> DataFrame:
     """One row per user order with its smallest non-null days since the prior order."""
+    return order_gaps_from_orders(silver_rows(silver))
+
+
+def order_gaps_from_orders(orders: DataFrame) -> DataFrame:
     return (
-        _orders(silver)
+        _orders(orders)
         .groupBy(*ORDER_KEYS)
         .agg(F.min("days_since_prior_order").alias("days_since_prior_order"))
     )
@@ -71,7 +90,11 @@ def avg_days_btw_orders(gaps: DataFrame) -> DataFrame:
 
 def order_sizes(silver: DataFrame) -> DataFrame:
     """Lines per user order; repeated products and repeated raw rows count each time."""
-    return _orders(silver).groupBy(*ORDER_KEYS).agg(F.count(F.lit(1)).alias("order_size"))
+    return order_sizes_from_orders(silver_rows(silver))
+
+
+def order_sizes_from_orders(orders: DataFrame) -> DataFrame:
+    return _orders(orders).groupBy(*ORDER_KEYS).agg(F.sum("lines").alias("order_size"))
 
 
 def avg_order_size(sizes: DataFrame) -> DataFrame:
@@ -92,13 +115,7 @@ def user_features(silver: DataFrame) -> DataFrame:
     number. The first level groups by ``(user_id, order_number)`` keeping the
     NULL order-number group for the percentage; the second level groups by user.
     """
-    rows = silver.select(
-        *ORDER_KEYS,
-        "days_since_prior_order",
-        F.lit(1).cast("bigint").alias("lines"),
-        F.col("reordered").cast("bigint").alias("reorders"),
-    )
-    return user_features_from_orders(rows)
+    return user_features_from_orders(silver_rows(silver))
 
 
 def user_features_from_orders(orders: DataFrame) -> DataFrame:

@@ -88,12 +88,19 @@ def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
     return orders.join(per_order, "order_id", "inner")
 
 
+def order_rows(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_lines_summary`` in the per-order row form the feature operators take."""
+    summary = order_lines_summary(orders, lines, products)
+    return summary.select(*feat.ORDER_KEYS, "days_since_prior_order", "lines", "reorders")
+
+
 def features_of(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """User features of the silver join of these tables, without building silver."""
-    summary = order_lines_summary(orders, lines, products)
-    return feat.user_features_from_orders(
-        summary.select(*feat.ORDER_KEYS, "days_since_prior_order", "lines", "reorders")
-    )
+    return feat.user_features_from_orders(order_rows(orders, lines, products))
+
+
+def order_rows_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_rows(typed_orders_of(spark, data_dir), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products"))
 
 
 def typed_orders_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,23 +138,28 @@ def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pct_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.pct_reorders(silver_of(spark, data_dir))
+    """Per user, the percentage of silver lines that are reorders (NULL flags count as lines)."""
+    return feat.pct_reorders_from_orders(order_rows_of(spark, data_dir))
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.order_gaps(silver_of(spark, data_dir))
+    """Per (user, order number), the smallest gap among the order's silver lines."""
+    return feat.order_gaps_from_orders(order_rows_of(spark, data_dir))
 
 
 def avg_days_btw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.avg_days_btw_orders(feat.order_gaps(silver_of(spark, data_dir)))
+    """Per user, the mean gap over orders, a missing gap counting as 0."""
+    return feat.avg_days_btw_orders(feat.order_gaps_from_orders(order_rows_of(spark, data_dir)))
 
 
 def order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.order_sizes(silver_of(spark, data_dir))
+    """Silver lines per (user, order number)."""
+    return feat.order_sizes_from_orders(order_rows_of(spark, data_dir))
 
 
 def avg_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.avg_order_size(feat.order_sizes(silver_of(spark, data_dir)))
+    """Per user, the mean number of lines per order."""
+    return feat.avg_order_size(feat.order_sizes_from_orders(order_rows_of(spark, data_dir)))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
