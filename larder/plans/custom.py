@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.features import grouped_feature
 from larder.plans import basket
-from larder.plans.basket import silver_of
+from larder.plans.basket import typed_lines_of, typed_orders_of
+from larder.sources.raw import read_raw
 
 STREAK_SCHEMA = "user_id BIGINT, orders INT, longest_reorder_streak INT"
 
@@ -43,18 +44,32 @@ def longest_reorder_streak(orders: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def per_order_reorders(silver: DataFrame) -> DataFrame:
+def per_order_reorders(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Whether each (user, order number) has a silver line with reordered = 1.
+
+    Lines are reduced per order_id right after the product join (partial
+    aggregation before the shuffle), then joined to orders, as for the
+    native features.
+    """
+    flagged = (
+        lines.join(products.select("product_id"), "product_id", "inner")
+        .groupBy("order_id")
+        .agg(F.bool_or(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("has_reorder"))
+    )
     return (
-        silver.where(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
+        orders.join(flagged, "order_id", "inner")
+        .where(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
         .groupBy("user_id", "order_number")
-        .agg(F.bool_or(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("has_reorder"))
+        .agg(F.bool_or("has_reorder").alias("has_reorder"))
     )
 
 
 def grouped_custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest streak of consecutive orders with a reorder, per user."""
     return grouped_feature(
-        per_order_reorders(silver_of(spark, data_dir)),
+        per_order_reorders(
+            typed_orders_of(spark, data_dir), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products")
+        ),
         "user_id",
         ["order_number", "has_reorder"],
         longest_reorder_streak,
