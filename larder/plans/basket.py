@@ -67,7 +67,8 @@ def join_silver(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 
 
 def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Silver reduced to one row per order row: its line count and reorder sum.
+    """Silver reduced to one row per order row: its line count, reorder sum and
+    number of lines with a NULL reorder flag.
 
     The same totals as silver: a line counts once per product row with its
     product_id (the inner join repeats it) and once per copy of its order row.
@@ -83,6 +84,7 @@ def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("reordered").cast("bigint")).alias("reorders"),
+            F.count_if(F.col("reordered").isNull()).alias("unflagged_lines"),
         )
     )
     return orders.join(per_order, "order_id", "inner")

@@ -257,22 +257,27 @@ def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row loss through the silver join and missing keys in silver.
 
-    Silver is aggregated once for all of its checks and the typed lines once for
-    their count; the two one-row results are stacked and summed, so no join is
-    needed to combine them.
+    Silver's counts come from its per-order reduction (``order_lines_summary``),
+    so lines are shuffled once; the typed lines are counted in their own
+    aggregate, and the two one-row results are stacked and summed, so no join
+    is needed to combine them.
     """
     lines = typed_lines_of(spark, data_dir)
-    silver = join_silver(typed_orders_of(spark, data_dir), lines, read_raw(spark, data_dir, "products"))
+    summary = basket_sql.order_lines_summary(typed_orders_of(spark, data_dir), lines, read_raw(spark, data_dir, "products"))
     zero = F.lit(0).cast("bigint")
-    silver_counts = silver.agg(
-        zero.alias("lines"),
-        F.count(F.lit(1)).alias("silver"),
-        F.count_if(F.col("user_id").isNull()).alias("no_user"),
-        F.count_if(F.col("order_number").isNull()).alias("no_order_number"),
-        F.count_if(F.col("reordered").isNull()).alias("no_reordered"),
+
+    def lines_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("lines"))), zero)
+
+    silver_counts = summary.agg(
+        zero.alias("all_lines"),
+        F.coalesce(F.sum("lines"), zero).alias("silver"),
+        lines_where(F.col("user_id").isNull()).alias("no_user"),
+        lines_where(F.col("order_number").isNull()).alias("no_order_number"),
+        F.coalesce(F.sum("unflagged_lines"), zero).alias("no_reordered"),
     )
     line_counts = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.count(F.lit(1)).alias("all_lines"),
         zero.alias("silver"),
         zero.alias("no_user"),
         zero.alias("no_order_number"),
@@ -281,7 +286,7 @@ def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = silver_counts.unionByName(line_counts).agg(*[F.sum(c).alias(c) for c in silver_counts.columns])
     silver_rows = F.col("silver").cast("double")
     checks = [
-        ("line_loss_rate", F.lit(1.0) - F.try_divide(silver_rows, F.col("lines")), 0.01),
+        ("line_loss_rate", F.lit(1.0) - F.try_divide(silver_rows, F.col("all_lines")), 0.01),
         ("user_null_rate", F.try_divide(F.col("no_user"), silver_rows), 0.005),
         ("order_number_null_rate", F.try_divide(F.col("no_order_number"), silver_rows), 0.005),
         ("reordered_null_rate", F.try_divide(F.col("no_reordered"), silver_rows), 0.01),
