@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import profile as prof
 from larder.operators.corrections import latest_by
-from larder.plans import basket as basket_sql
+from larder.plans import basket
 from larder.plans import sql_text
 from larder.plans.basket import features_of, typed_lines_of, type_orders
 from larder.plans.feed import MEAN_SHIFT_THRESHOLD
@@ -74,7 +74,7 @@ def corrected_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_shift_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far corrections move each feature's mean, in baseline standard deviations."""
-    base = basket_sql.user_features(spark, data_dir)
+    base = basket.user_features(spark, data_dir)
     current = corrected_user_features(spark, data_dir)
     return prof.compare_means(base, current, feat.FEATURE_COLUMNS, MEAN_SHIFT_THRESHOLD)
 
@@ -152,7 +152,7 @@ def feature_table_merge_at(spark: SparkSession, data_dir: str, table_path: str)
     """
     stored = versioned.read_current(spark, table_path)
     if stored is None:
-        stored = versioned.write_next(basket_sql.user_features(spark, data_dir), table_path)
+        stored = versioned.write_next(basket.user_features(spark, data_dir), table_path)
     orders = corrected_orders(spark, data_dir)
     touched = touched_users(spark, data_dir, orders)
     recomputed = corrected_features_of(orders.join(touched, "user_id", "left_semi"), spark, data_dir)
@@ -199,7 +199,7 @@ WHERE rn = 1
 """
 CORRECTED_USER_FEATURES_SQL = sql_text.features_from(sql_text.silver_from(FEED_CORRECTIONS_UPSERT_SQL))
 FEATURE_SHIFT_AFTER_CORRECTIONS_SQL = f"""
-WITH b AS ({basket_sql.USER_FEATURES_SQL}), c AS ({CORRECTED_USER_FEATURES_SQL}),
+WITH b AS ({basket.USER_FEATURES_SQL}), c AS ({CORRECTED_USER_FEATURES_SQL}),
 s AS (
   SELECT 'pct_reorders' AS column_name, (SELECT AVG(pct_reorders) FROM b) AS base_mean,
          (SELECT STDDEV_SAMP(pct_reorders) FROM b) AS base_stddev, (SELECT AVG(pct_reorders) FROM c) AS current_mean

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import weekday_code
 from larder.operators import quality as q
-from larder.plans import basket as basket_sql
+from larder.plans import basket
 from larder.plans import sql_text
 from larder.plans.basket import join_silver, type_orders, typed_lines_of, typed_orders_of
 from larder.sources.raw import read_raw
@@ -263,7 +263,7 @@ def silver_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     is needed to combine them.
     """
     lines = typed_lines_of(spark, data_dir)
-    summary = basket_sql.order_lines_summary(typed_orders_of(spark, data_dir), lines, read_raw(spark, data_dir, "products"))
+    summary = basket.order_lines_summary(typed_orders_of(spark, data_dir), lines, read_raw(spark, data_dir, "products"))
     zero = F.lit(0).cast("bigint")
 
     def lines_where(cond):
@@ -328,7 +328,7 @@ SELECT check_name, value, COALESCE(CASE check_name
   WHEN 'dow_bad_rate' THEN value <= 0.01 ELSE value <= 0.01 END, FALSE) AS passed FROM v
 """
 SILVER_COLUMN_CHECKS_SQL = f"""
-WITH s AS ({basket_sql.SILVER_LINES_SQL}),
+WITH s AS ({basket.SILVER_LINES_SQL}),
 n AS (SELECT (SELECT COUNT(*) FROM ({sql_text.TYPED_LINES_UNION}) l) AS lines, COUNT(*) AS silver,
         COUNT(*) FILTER (WHERE user_id IS NULL) AS no_user,
         COUNT(*) FILTER (WHERE order_number IS NULL) AS no_number,
