@@ -87,12 +87,14 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose order or product does not exist, which the silver join drops.
 
     Order ids are reduced to distinct keys before the lookup, and each lookup is
-    a left join that only marks presence, so no line is multiplied.
+    a left join that only marks presence, so no line is multiplied. The product
+    lookup comes first, straight on the shuffled scans, so adaptive execution
+    can split the hot product.
     """
     lines = _lines_with_source(spark, data_dir).select("source", "order_id", "product_id")
     order_ids = read_raw(spark, data_dir, "shop_orders").select("order_id").distinct().withColumn("_order", F.lit(True))
     product_ids = read_raw(spark, data_dir, "products").select("product_id").withColumn("_product", F.lit(True))
-    marked = lines.join(order_ids, "order_id", "left").join(product_ids, "product_id", "left")
+    marked = lines.join(product_ids, "product_id", "left").join(order_ids, "order_id", "left")
     return (
         marked.where(F.col("_order").isNull() | F.col("_product").isNull())
         .groupBy("source", "order_id", "product_id")
