@@ -75,3 +75,35 @@ def test_hot_product_is_split_and_counted_whole(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_product_split_in_orphan_report(spark, tmp_path):
+    from larder.plans import audit
+
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        orders, lines, products = made_up_tables(spark)
+        folder = str(tmp_path)
+        orders.write.parquet(f"{folder}/shop_orders.parquet")
+        # Lines naming a product the catalog lacks (id 0) become orphans.
+        lines.union(lines.limit(5).withColumn("product_id", F.lit(0).cast("bigint"))).write.parquet(
+            f"{folder}/lines_prior.parquet"
+        )
+        lines.limit(0).write.parquet(f"{folder}/lines_train.parquet")
+        products.write.parquet(f"{folder}/products.parquet")
+        report = audit.orphan_lines(spark, folder)
+        rows = report.collect()
+        assert sum(r["lines"] for r in rows) == 5
+        assert all(r["missing_product"] and not r["missing_order"] for r in rows)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            report.explain()
+        assert "SortMergeJoin(skew=true)" in buf.getvalue()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
