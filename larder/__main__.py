@@ -35,14 +35,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="larder", description="Run one larder job on a folder of raw sources.")
     parser.add_argument("job", help="module.function, e.g. basket.user_features or streaming.feed.orders_per_hour")
     parser.add_argument("data_dir", help="folder holding the raw sources as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet, replacing what is there")
+    parser.add_argument("--out", help="write the result here as Parquet; the path must not exist yet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     fn = resolve(args.job)
     spark = builder(f"larder {args.job}").getOrCreate()
     result = fn(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

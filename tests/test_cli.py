@@ -20,3 +20,5 @@ def test_main_writes_result(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "features")
     assert main(["basket.user_features", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == basket.user_features(spark, sf0001).count()
+    with pytest.raises(Exception):
+        main(["basket.user_features", sf0001, "--out", out])
