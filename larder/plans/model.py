@@ -4,8 +4,9 @@ Features are computed from the ``prior`` orders only, so the label of a
 user's last (``train``) order never leaks into them. Every labelled line of
 those last orders is scored by a logistic regression fitted on these rows
 with Spark ML, which trains with distributed gradient steps over the
-partitions. The fitted pipeline is stored with the feature names it uses (its
-assembler's input columns), and the scores are stored beside it.
+partitions. Each fit is stored as a new version: the fitted pipeline with the
+feature names it uses (its assembler's input columns), and the scores beside
+it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from larder.functions import lenient_int
 from larder.operators import features as feat
 from larder.plans.basket import features_of, typed_lines_of, typed_orders_of
+from larder.sources import versioned
 from larder.sources.raw import read_raw
 from larder.storage import input_key, job_dir
 
@@ -67,11 +69,14 @@ def reorder_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("label", F.col("label").cast("double")).persist()
     try:
         model = fit_reorder_model(rows)
-        model.write().overwrite().save(f"{root}/reorder")
         scored = score(model, rows).select(
             "order_id", "product_id", "user_id", F.col("label").cast("int").alias("label"), "p_reorder"
         )
-        scored.write.mode("overwrite").parquet(f"{root}/scores")
+        # Each fit is kept as its own version: the scores as a versioned table,
+        # the model beside them under the same version number.
+        stored = versioned.write_next(scored, f"{root}/scores")
+        version = versioned.complete_versions(spark, f"{root}/scores")[-1]
+        model.save(versioned.version_path(f"{root}/reorder", version))
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{root}/scores")
+    return stored

@@ -241,3 +241,16 @@ def test_hour_windows_align_to_utc_in_any_session_zone(spark):
     starts = sorted((r["s"], r["events"], r["late"]) for r in rows)
     nine = int(dt.datetime(2026, 3, 2, 9, 0, tzinfo=dt.timezone.utc).timestamp())
     assert starts == [(nine, 1, 0), (nine + 3600, 1, 1)]
+
+
+def test_reorder_model_stores_versions_with_feature_names(spark, sf0001):
+    from pyspark.ml import PipelineModel
+
+    from larder.plans import model
+    from larder.storage import input_key, job_dir
+
+    model.reorder_model(spark, sf0001)
+    root = job_dir(spark, "models", input_key(sf0001))
+    version = versioned.complete_versions(spark, f"{root}/scores")[-1]
+    fitted = PipelineModel.load(versioned.version_path(f"{root}/reorder", version))
+    assert fitted.stages[0].getInputCols() == model.MODEL_FEATURES
