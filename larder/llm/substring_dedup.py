@@ -24,28 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from larder.llm.text import SPACE, blocks, hashes, keep
+from larder.llm.text import GEAR_BITS, SPACE, blocks, gear_hash, hashes, keep
 
 MIN_WORDS = 20
 REACH = 2  # a chunk begins where no word so near has a smaller hash
-WINDOW = 16  # bytes the gear hash covers, one for each of its bits
 
-_GEAR = np.random.default_rng(11).integers(0, 1 << WINDOW, 256, np.uint16)
 # First bytes of the characters from U+3000 on that are written without spaces.
 _UNSPACED = (np.arange(256) >= 0xE3) & (np.arange(256) <= 0xED)
 
 
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """Rolling hash at every byte, h = 2h + gear[byte] in 16 bits, over the bytes so far."""
-    rolled, span = _GEAR[data], 1
-    while span < WINDOW:
-        # The hash of twice the span is that of its later half plus the earlier half, shifted.
-        longer = rolled.copy()
-        longer[span:] += rolled[:-span] << np.uint16(span)
-        rolled, span = longer, 2 * span
-    return rolled
-
-
 def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte and number of words of every chunk, and each text's first chunk."""
     spaced = SPACE[data]
@@ -57,10 +44,10 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     bounds = np.searchsorted(word, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     # The hash before a word; none so early in a text that it would reach beyond its start.
-    early = word - offsets[text] < WINDOW
-    value = np.where(early, 1 << WINDOW, gear_hash(data)[word - 1].astype(np.int32))
+    early = word - offsets[text] < GEAR_BITS
+    value = np.where(early, 1 << GEAR_BITS, gear_hash(data)[word - 1].astype(np.int32))
     place = np.arange(len(word)) + REACH * (text + 1)
-    spread = np.full(len(word) + REACH * (len(offsets) + 1), 1 << WINDOW, np.int32)
+    spread = np.full(len(word) + REACH * (len(offsets) + 1), 1 << GEAR_BITS, np.int32)
     spread[place] = value
     cut = ~early
     for k in range(1, REACH + 1):

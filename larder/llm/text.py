@@ -22,6 +22,9 @@ BLOCK = 2 << 20  # bytes of text handled at once; a longer text is a block of it
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+GEAR_BITS = 16
+_GEAR = np.random.default_rng(11).integers(0, 1 << GEAR_BITS, 256, np.uint16)
+
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
@@ -115,6 +118,20 @@ def hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return mix(out)
 
 
+def gear_hash(data: np.ndarray, window: int = GEAR_BITS) -> np.ndarray:
+    """Rolling hash at every byte, h = 2h + gear[byte] in 16 bits, over the last ``window`` bytes.
+
+    ``window`` is a power of two; no hash reaches further back than its 16 bits.
+    """
+    rolled, span = _GEAR[data], 1
+    while span < window:
+        # The hash of twice the span is that of its later half plus the earlier half, shifted.
+        longer = rolled.copy()
+        longer[span:] += rolled[:-span] << np.uint16(span)
+        rolled, span = longer, 2 * span
+    return rolled
+
+
 def count_by_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many marks are set between each two neighbouring bounds."""
     total = np.zeros(len(marks) + 1, np.int64)
