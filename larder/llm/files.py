@@ -25,7 +25,7 @@ def create(folder: str, suffix: str) -> tuple[str, NativeFile]:
     address = f"{folder}/{uuid.uuid4().hex}{suffix}"
     store, path = FileSystem.from_uri(address)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    return address, store.open_output_stream(path)
+    return address, store.open_output_stream(path, compression=None)
 
 
 def open_file(address: str) -> NativeFile:
