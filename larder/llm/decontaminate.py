@@ -85,6 +85,18 @@ class Items:
     walks: list[Walk] = field(default_factory=list)
     tables: list[list[tuple]] = field(default_factory=list)
 
+    def __getstate__(self) -> dict:
+        """Filters are large and quickly made, so each process makes its own."""
+        return {k: v for k, v in self.__dict__.items() if k != "filters"}
+
+    def _filter(self, number: int, known: np.ndarray) -> np.ndarray:
+        """Whether any known hash begins with given bits."""
+        filters = self.__dict__.setdefault("filters", {})
+        if number not in filters:
+            filters[number] = np.zeros(1 << _FILTER_BITS, bool)
+            filters[number][known >> np.uint64(64 - _FILTER_BITS)] = True
+        return filters[number]
+
     def __post_init__(self) -> None:
         rng = np.random.default_rng(3)
         size = np.array([len(w) for w in self.word])
@@ -126,9 +138,8 @@ class Items:
         joined = np.concatenate([x for i in own for x in (self.word[i], _ROOM)])
         tables = []
         for value in walk.hashes(joined, np.repeat(begins, [len(x) for x in every]) + offset):
-            order, seen = np.argsort(value), np.zeros(1 << _FILTER_BITS, bool)
-            seen[value >> np.uint64(64 - _FILTER_BITS)] = True
-            tables.append((seen, value[order], item[order], offset[order]))
+            order = np.argsort(value)
+            tables.append((value[order], item[order], offset[order]))
         self.walks.append(walk)
         self.tables.append(tables)
 
@@ -136,9 +147,11 @@ class Items:
         """Distinct (text, item, word where the item would begin) that share a hash."""
         place = np.arange(len(word)) - np.repeat(bounds[:-1], np.diff(bounds))
         found, word = [np.zeros((0, 2), np.int64)], np.append(word, _ROOM)
-        for walk, tables in zip(self.walks[first_walk:], self.tables[first_walk:], strict=True):
+        for number in range(first_walk, len(self.walks)):
+            walk = self.walks[number]
             at = np.flatnonzero(place % (walk.window // 4) == 0)
-            for value, (seen, known, item, offset) in zip(walk.hashes(word, at), tables, strict=True):
+            for k, (value, (known, item, offset)) in enumerate(zip(walk.hashes(word, at), self.tables[number], strict=True)):
+                seen = self._filter(number * _HASHES + k, known)
                 likely = np.flatnonzero(seen.take((value >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
                 low, high = (np.searchsorted(known, value[likely], side) for side in ("left", "right"))
                 many = high - low
