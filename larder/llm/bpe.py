@@ -3,13 +3,13 @@
 A gear hash over the last few bytes cuts texts into short chunks, which recur within
 and across documents; each distinct chunk is encoded once. A cut may split a token,
 so every join is encoded again with the text around it. That stretch widens until it
-begins and ends where the tokenizer starts afresh whatever surrounds it: behind a
-letter and before an ASCII character that is none. From there on the ids agree
-exactly with those of the whole text.
+begins and ends where the tokenizer starts afresh whatever surrounds it: between a
+letter and an ASCII character that is none, or between a visible ASCII character and
+white space. From there on the ids agree exactly with those of the whole text.
 
-This holds for tokenizers that first split text so that no piece continues from a
-letter to an ASCII character other than a letter, as the usual patterns do, and whose
-special tokens have no such place but before a bar (``<|endoftext|>``).
+This holds for tokenizers that first split text so that no piece continues across such
+a place, as the usual patterns do, and whose special tokens have none but before a bar
+(``<|endoftext|>``).
 
 A null text counts as empty and has no ids.
 """
@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm.text import blocks, count_by_text, gear_hash
+from larder.llm.text import SPACE, blocks, count_by_text, gear_hash
 
 HASH_BYTES = 4
+BLOCK_BYTES = 6 << 20  # of text encoded at once: the more, the more chunks recur
 CUT_SHARE = 0.5  # of bytes that end a chunk
-KNOWN_CHUNKS = 700_000  # distinct chunks a worker remembers before it starts anew
+KNOWN_CHUNKS = 1_000_000  # distinct chunks a worker remembers before it starts anew
 TOKENIZER = "word_bpe_49k.json"
 
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
 _BREAKS = (np.arange(256) < 128) & ~_LETTER & (np.arange(256) != ord("|"))
+_VISIBLE = (np.arange(256) < 128) & ~SPACE
 # Second bytes of the letters from U+00C0 to U+00FF, whose first byte is C3.
 _ACCENTED = (np.arange(256) >= 0x80) & (np.arange(256) < 0xC0) & ~np.isin(np.arange(256), [0x97, 0xB7])
 
@@ -50,7 +54,13 @@ def restarts(data: np.ndarray) -> np.ndarray:
     """Bytes at which the tokenizer starts afresh, whatever comes before."""
     letter = _LETTER[data[:-1]]
     letter[1:] |= (data[:-2] == 0xC3) & _ACCENTED[data[1:-1]]
-    return np.flatnonzero(letter & _BREAKS[data[1:]]) + 1
+    return np.flatnonzero((letter & _BREAKS[data[1:]]) | (_VISIBLE[data[:-1]] & SPACE[data[1:]])) + 1
+
+
+@cache
+def chunk_encoder(content: str) -> ChunkEncoder:
+    """The process's own encoder, which later tasks find with all it has seen."""
+    return ChunkEncoder(content)
 
 
 class ChunkEncoder:
@@ -71,17 +81,20 @@ class ChunkEncoder:
         """The number under which each chunk's ids are kept; new ones are encoded."""
         if len(self.known) > KNOWN_CHUNKS:
             self._forget()
-        new = [c for c in chunks if c not in self.known]
+        numbers = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unseen = np.flatnonzero(numbers < 0)
+        new = [chunks[i] for i in unseen]
         parts, sizes = [self.ids], []
         for at in range(0, len(new), 10_000):
             texts = [c.decode() for c in new[at : at + 10_000]]
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes += map(len, encoded)
-            parts += [np.fromiter((i for ids in encoded for i in ids), np.int32)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            parts += [np.fromiter(chain.from_iterable(encoded), np.int32)]
+        numbers[unseen] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known.update(zip(new, numbers[unseen].tolist(), strict=True))
         self.ids = np.concatenate(parts)
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64))
-        return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        return numbers
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
@@ -109,8 +122,8 @@ class ChunkEncoder:
 
 def encoded_blocks(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Tokenizer]]:
     """Rows, ids and where each row's ids begin, for every block of texts."""
-    encoder = ChunkEncoder(content)
-    for rows, data, offsets in blocks(batches):
+    encoder = chunk_encoder(content)
+    for rows, data, offsets in blocks(batches, size=BLOCK_BYTES):
         yield rows, *encoder.encode(data, offsets), encoder.tokenizer
 
 
