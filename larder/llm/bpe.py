@@ -31,9 +31,9 @@ from tokenizers import Tokenizer
 from larder.llm.text import SPACE, blocks, count_by_text, gear_hash
 
 HASH_BYTES = 4
-BLOCK_BYTES = 6 << 20  # of text encoded at once: the more, the more chunks recur
+BLOCK_BYTES = 4 << 20  # of text encoded at once: the more, the more chunks recur
 CUT_SHARE = 0.5  # of bytes that end a chunk
-KNOWN_CHUNKS = 1_000_000  # distinct chunks a worker remembers before it starts anew
+KNOWN_CHUNKS = 400_000  # distinct chunks a worker remembers before it starts anew
 TOKENIZER = "word_bpe_49k.json"
 
 _LETTER = np.zeros(256, bool)

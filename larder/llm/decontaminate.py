@@ -37,7 +37,7 @@ _LONGEST_WINDOW = 64
 _PLACES = 4  # places sampled for one hash
 _HASHES = 4  # hashes taken from one walk
 _MOST_WALKS = 24
-_FILTER_BITS = 20
+_FILTER_BITS = 17
 _STEP = np.int64(0x1E3779B97F4A7C15)
 _ROOM = np.zeros(2 * _LONGEST_WINDOW, np.int64)
 
