@@ -60,24 +60,23 @@ class LanguageModel:
 
 
 def follow_the_leader(
-    rows: list[np.ndarray], kinds: np.ndarray, n_kinds: int, passes: int = 3, rate: float = 1.0, lasso: float = 0.02, ridge: float = 0.01
+    rows: list[tuple[np.ndarray, np.ndarray]], kinds: np.ndarray, n_kinds: int, passes: int = 3, rate: float = 1.0, lasso: float = 0.02, ridge: float = 0.01
 ) -> np.ndarray:
-    """Learn a weight per feature and kind from dense rows, visited one by one."""
-    z, squares = np.zeros((len(rows[0]), n_kinds)), np.zeros((len(rows[0]), n_kinds))
+    """Learn a weight per place and kind from rows of places and their values, visited one by one."""
+    z, squares = np.zeros((1 << BITS, n_kinds)), np.zeros((1 << BITS, n_kinds))
 
     def weights(at) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - lasso, 0)
         return -shrunk / ((1 + np.sqrt(squares[at])) / rate + ridge)
 
     for _ in range(passes):
-        for row, kind in zip(rows, kinds, strict=True):
-            at = np.flatnonzero(row)
+        for (at, values), kind in zip(rows, kinds, strict=True):
             current = weights(at)
-            scores = row[at] @ current
+            scores = values @ current
             wrong = np.exp(scores - scores.max())
             wrong /= wrong.sum()
             wrong[kind] -= 1
-            slope = row[at][:, None] * wrong
+            slope = values[:, None] * wrong
             grown = squares[at] + slope**2
             z[at] += slope - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * current
             squares[at] = grown
@@ -116,21 +115,22 @@ def fit_language(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMod
     rarity = np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1
     chosen = known.select(F.col("doc_id").alias("id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = _lower(known.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi"), "lang")
-    rows = sample.mapInArrow(sampled, "lang string, places array<int>, counts array<int>").toArrow().to_pydict()
-    languages = sorted(set(rows["lang"]))
+    rows = sample.mapInArrow(sampled, "lang string, places array<int>, counts array<int>").toArrow().combine_chunks()
+    named = rows.column("lang").to_pylist()
+    languages = sorted(set(named))
     model = LanguageModel(languages, rarity, np.zeros((1 << BITS, len(languages))))
     if len(languages) < 2:
         return model
-    order = np.random.default_rng(5).permutation(len(rows["lang"]))
-    kinds, features = np.array([languages.index(x) for x in rows["lang"]])[order], []
-    for i in order:
-        counts = np.zeros(1 << BITS)
-        counts[rows["places"][i]] = rows["counts"][i]
-        features.append(model.features(counts).astype(np.float32))
+    order = np.random.default_rng(5).permutation(len(named))
+    kinds, features = np.array([languages.index(x) for x in named])[order], []
+    for i in order.tolist():
+        places, counts = (rows.column(c)[i].values.to_numpy() for c in ("places", "counts"))
+        weighted = counts * rarity[places]
+        features.append((places, weighted / max(np.sqrt(weighted @ weighted), 1e-12)))
     unseen = len(order) // 5
     model.weights = follow_the_leader(features[unseen:], kinds[unseen:], len(languages))
     if unseen:
-        scores, best = np.stack(features[:unseen]) @ model.weights, np.inf
+        scores, best = np.stack([v @ model.weights[at] for at, v in features[:unseen]]), np.inf
         for temperature in np.geomspace(0.05, 5, 60):
             sure = LanguageModel(languages, rarity, model.weights, temperature).probabilities(scores)
             loss = -np.log(np.maximum(sure[np.arange(unseen), kinds[:unseen]], 1e-12)).mean()
