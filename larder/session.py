@@ -11,6 +11,7 @@
   into pushed-down filters, and a generated method above that size would run
   uncompiled. With the limit Spark splits such a stage instead (measured: the
   rule-checked order scan about 2.5x faster).
+* The RocksDB state store keeps what streams remember on disk instead of in memory.
 * UTC session time, so timestamps print as the UTC instants the data holds.
 """
 
@@ -24,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

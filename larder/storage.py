@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Layout version of stored tables and stream state. Stream checkpoints and
 # versioned tables are resumed by later runs, so a change to what they hold
 # takes a new layout folder instead of meeting state it cannot read.
-LAYOUT = "layout1"
+LAYOUT = "layout2"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

@@ -5,9 +5,9 @@ identical values), some arrive hours late, and corrections are re-sent as new
 events. Every job here
 
 * reads the feed with its declared schema,
-* drops repeated deliveries with ``dropDuplicatesWithinWatermark`` on
-  ``event_id`` under an arrival-time watermark, so the dedupe state stays
-  bounded (copies arrive together),
+* drops repeated deliveries by ``event_id`` without a watermark: a watermark would
+  also discard every event of a file that lands late. The ids seen so far stay in
+  the state store, which RocksDB (see ``larder.session``) holds on disk,
 * keeps its progress in a checkpoint in the shared folder, so a stopped job
   restarts where it stopped, and
 * writes with an exactly-once sink: the file sink for append-only tables, or
@@ -37,23 +37,25 @@ from larder.storage import input_key, job_dir
 from larder.streaming.sinks import compact_if_due, latest_rows, read_log, run_available, write_batch
 
 FEED_SCHEMA = RAW_SCHEMAS["order_feed"]
-DEDUP_DELAY = "1 hour"
 ORDER_FIELDS = ["user_id", "eval_set", *FEED_INT_COLUMNS]
 
 
 def read_feed_stream(
     spark: SparkSession, folder: str, pattern: str = "order_feed*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The feed files of ``folder`` matching ``pattern`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """The feed of ``folder`` as a stream, with the declared schema.
+
+    ``pattern`` names files, or folders of part files.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
-def distinct_events(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each event once: repeated deliveries of an event_id are dropped."""
-    return stream.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_events(stream: DataFrame) -> DataFrame:
+    """Each event once, however late it or a repeated delivery arrives."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def typed_events(stream: DataFrame) -> DataFrame:

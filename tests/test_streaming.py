@@ -139,3 +139,26 @@ def test_compaction_runs_when_due(spark, scratch_dir):
     assert compact_if_due(spark, log, ["k"], every=5) is None
     assert compact_if_due(spark, log, ["k"], every=4) == 3
     assert sorted(map(tuple, latest_rows(spark, log, ["k"]).collect())) == [(0, "v2"), (1, "v3")]
+
+
+def test_files_that_land_late_or_as_folders_lose_nothing(spark, sf0001, scratch_dir):
+    """The later half of the feed arrives first, and the earlier half as a folder of part files."""
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    early, late = _split_feed(sf0001, landing, 2)
+    os.rename(early, _hidden(early))
+    table, ck = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "ck")
+    state, state_ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "state_ck")
+    for _ in range(2):
+        stream.ingest_events(stream.read_feed_stream(spark, landing), table, ck)
+        stream.run_latest_order_state(stream.read_feed_stream(spark, landing), state, state_ck)
+        folder = os.path.join(landing, "order_feed_parts.parquet")
+        if not os.path.exists(folder):
+            os.makedirs(folder)
+            os.rename(_hidden(early), os.path.join(folder, "part-0.parquet"))
+    expected = feed.feed_events(spark, sf0001)
+    stored = spark.read.parquet(table)
+    assert stored.count() == expected.count()
+    assert expected.select("event_id").exceptAll(stored.select("event_id")).count() == 0
+    versions = latest_rows(spark, state, ["order_id"]).agg(F.sum("versions")).first()[0]
+    assert versions == expected.count()
