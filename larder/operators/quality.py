@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,9 +67,11 @@ def rules_for_tag(rules: DataFrame, tag: str) -> DataFrame:
 
 
 def _is_boolean_predicate(target: DataFrame, constraint: str) -> bool:
+    """Whether the text is a condition on single rows; an aggregate is none."""
     try:
+        target.where(F.expr(constraint))
         dtype = target.select(F.expr(constraint).alias("_rule")).schema["_rule"].dataType
-    except Exception:
+    except (AnalysisException, ParseException):
         return False
     return isinstance(dtype, (T.BooleanType, T.NullType))
 

@@ -153,6 +153,7 @@ def test_rule_table_statuses(spark):
             (None, "x > 0", "t"),
             ("blank", "  ", "t"),
             ("not_bool", "x + 1", "t"),
+            ("aggregate", "max(x) > 0", "t"),
             ("bad_column", "nope > 1", "t"),
             ("other", "x > 0", "T"),
         ],
@@ -164,6 +165,7 @@ def test_rule_table_statuses(spark):
     assert got[(None, "x > 0")] == "missing_field"
     assert got[("blank", "  ")] == "missing_field"
     assert got[("not_bool", "x + 1")] == "invalid"
+    assert got[("aggregate", "max(x) > 0")] == "invalid"
     assert got[("bad_column", "nope > 1")] == "invalid"
     assert got[("other", "x > 0")] == "unknown_tag"
     with pytest.raises(q.RuleError):
