@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import lenient_int
 from larder.operators import features as feat
 from larder.operators import profile as prof
-from larder.plans import basket, sql_text
+from larder.plans import basket, pipeline, sql_text
 from larder.plans.basket import LINE_INT_COLUMNS, ORDER_INT_COLUMNS, typed_orders_of
 from larder.sources.raw import read_raw
 
@@ -128,8 +128,11 @@ def order_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, stddev, min and max of every feature-table column, stamped with one run time."""
-    return prof.summary_snapshot(basket.user_features(spark, data_dir))
+    """count, mean, stddev, min and max of every feature-table column, stamped with one run time.
+
+    The snapshot is stored beside the feature table and read back.
+    """
+    return pipeline.store_summary(basket.user_features(spark, data_dir), pipeline.pipeline_root(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

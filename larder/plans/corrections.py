@@ -14,12 +14,13 @@ from larder.operators import features as feat
 from larder.operators import profile as prof
 from larder.operators.corrections import latest_by
 from larder.plans import basket
-from larder.plans import sql_text
+from larder.plans import pipeline, sql_text
 from larder.plans.basket import features_of, typed_lines_of, type_orders
 from larder.plans.feed import MEAN_SHIFT_THRESHOLD
 from larder.sources import versioned
 from larder.sources.raw import read_raw
-from larder.storage import input_key, job_dir
+from larder.sources.tables import table_path
+from larder.storage import input_key, job_dir, keep
 
 ORDER_FIELDS = [
     "user_id",
@@ -116,52 +117,52 @@ def _rank(source: str, updated_at: str, event_id: str):
     return F.struct((F.col(source) == F.lit("feed")).cast("int"), F.col(updated_at), F.col(event_id))
 
 
-def merge_feed_into_orders(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Merge the feed into the stored orders table in place (as its next version).
+def merge_feed_into_orders(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Merge the batch orders and the feed into the stored orders table (as its next version).
 
-    The stored table starts as the batch orders. Its rows keep their winning
-    event id; a merge first looks for feed events that would beat a stored
-    row (one join on order_id) and, when there are none, writes nothing, so
-    applying the same feed again is a no-op.
+    The newest version of each order among both takes the stored row's place unless the
+    stored one ranks higher, as a feed event does that the feed no longer holds. When
+    no row would change nothing is written, so applying the same input again is a no-op.
     """
-    feed = read_raw(spark, data_dir, "order_feed")
-    stored = versioned.read_current(spark, table_path)
+    latest = fold_orders(order_candidates(read_raw(spark, data_dir, "shop_orders"), read_raw(spark, data_dir, "order_feed")))
+    stored = versioned.read_current(spark, path)
     if stored is None:
-        batch_only = order_candidates(read_raw(spark, data_dir, "shop_orders"), feed.limit(0))
-        stored = versioned.write_next(fold_orders(batch_only), table_path)
-    events = order_candidates(read_raw(spark, data_dir, "shop_orders").limit(0), feed)
-    stored_rank = stored.select("order_id", _rank("source", "updated_at", "event_id").alias("_stored"))
-    winners = (
-        events.join(stored_rank, "order_id", "left")
-        .where(F.col("_stored").isNull() | (_rank("source", "updated_at", "event_id") > F.col("_stored")))
-        .drop("_stored")
-    )
-    if not winners.limit(1).collect():
+        return versioned.write_next(latest, path).select(*UPSERT_COLUMNS)
+    row, rank = F.struct(*latest.columns), _rank("source", "updated_at", "event_id")
+    new = latest.select(row.alias("new"), rank.alias("new_rank"))
+    old = stored.select(row.alias("old"), rank.alias("old_rank"))
+    both = new.join(old, F.col("new.order_id").eqNullSafe(F.col("old.order_id")), "full_outer")
+    outranked = F.col("new").isNull() | F.coalesce(F.col("old_rank") > F.col("new_rank"), F.lit(False))
+    merged = both.select("old", F.when(outranked, F.col("old")).otherwise(F.col("new")).alias("row"))
+    if merged.where(~F.col("row").eqNullSafe(F.col("old"))).isEmpty():
         return stored.select(*UPSERT_COLUMNS)
-    merged = fold_orders(stored.select(*events.columns).unionByName(winners))
-    return versioned.write_next(merged, table_path).select(*UPSERT_COLUMNS)
+    return versioned.write_next(merged.select("row.*"), path).select(*UPSERT_COLUMNS)
 
 
-def feature_table_merge_at(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Bring the stored feature table at ``table_path`` up to date with the corrections.
+def merge_into_published(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Bring the feature table published under ``root`` up to date with the corrections.
 
-    Only touched users are recomputed: corrected orders are restricted to them
-    (a semi join) before the line join, so the work follows the size of the
-    correction, not of the table. When the recomputed rows equal the stored
-    ones nothing is written, so a repeated merge is a no-op.
+    Lines are cut to the orders of touched users before they are joined and grouped, so
+    that work follows the size of the correction. The published table notes which
+    batch files it was made from; when those have changed, or it does not exist yet, all
+    users are recomputed. When no row would change nothing is written. Keys are
+    checked before every write.
     """
-    stored = versioned.read_current(spark, table_path)
-    if stored is None:
-        stored = versioned.write_next(basket.user_features(spark, data_dir), table_path)
-    orders = corrected_orders(spark, data_dir)
-    touched = touched_users(spark, data_dir, orders)
-    recomputed = corrected_features_of(orders.join(touched, "user_id", "left_semi"), spark, data_dir)
-    before = stored.join(touched, "user_id", "left_semi")
-    after = recomputed.select(*stored.columns)
-    changed = before.exceptAll(after).unionByName(after.exceptAll(before))
-    if not changed.limit(1).collect():
+    inputs = pipeline.batch_inputs(spark, data_dir)
+    stored = versioned.read_current(spark, table_path(root, pipeline.FEATURE_STORE, "user_features"))
+    if stored is None or stored.schema["user_id"].metadata.get("inputs") != inputs:
+        merged = keep(corrected_user_features(spark, data_dir))
+        return pipeline.publish(pipeline.with_inputs(merged, inputs), root, replace=True)
+    orders = keep(corrected_orders(spark, data_dir))
+    touched = keep(touched_users(spark, data_dir, orders))
+    orders = orders.join(touched, "user_id", "left_semi").select("order_id", *ORDER_FIELDS)
+    lines = typed_lines_of(spark, data_dir).join(orders, "order_id", "left_semi")
+    recomputed = keep(features_of(orders, lines, read_raw(spark, data_dir, "products")).select(*stored.columns))
+    before = stored.join(touched, "user_id", "left_semi").select(*stored.columns)
+    if before.exceptAll(recomputed).isEmpty() and recomputed.exceptAll(before).isEmpty():
         return stored
-    return versioned.write_next(merge_features(stored, recomputed, touched), table_path)
+    merged = merge_features(stored, recomputed, touched)
+    return pipeline.publish(pipeline.with_inputs(merged, inputs), root, replace=True)
 
 
 def feed_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +171,8 @@ def feed_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert recomputed features of users touched by corrections into the stored table."""
-    return feature_table_merge_at(spark, data_dir, job_dir(spark, "features", input_key(data_dir)))
+    """Upsert recomputed features of users touched by corrections into the published table."""
+    return merge_into_published(spark, data_dir, pipeline.pipeline_root(spark, data_dir))
 
 
 # The same results restated as DuckDB SQL, for tests ------------------------------------------------

@@ -5,8 +5,9 @@ import datetime as dt
 import os
 
 
-from larder.plans import pipeline
+from larder.plans import audit, pipeline
 from larder.sources.raw import RAW_SCHEMAS
+from larder.sources.tables import read_table
 from tests import fixtures
 
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -27,7 +28,7 @@ TABLES = [
 def snapshot(spark, root):
     out = {}
     for db, name in TABLES:
-        df = spark.read.parquet(os.path.join(root, db, name))
+        df = read_table(spark, root, db, name)
         out[(db, name)] = sorted(map(lambda r: tuple(map(str, r)), df.collect()))
     return out
 
@@ -88,5 +89,38 @@ def test_ingest_counts_equal_sources(spark, sf0001, tmp_path):
 def test_snapshot_rows_share_one_run_time(spark, sf0001, tmp_path):
     root = str(tmp_path)
     pipeline.run_end_to_end(spark, sf0001, root, AS_OF)
-    stamps = spark.read.parquet(os.path.join(root, pipeline.FEATURES, "user_features_summary_stats")).select("timestamp").distinct()
+    stamps = read_table(spark, root, pipeline.FEATURES, "user_features_summary_stats").select("timestamp").distinct()
     assert stamps.count() == 1
+
+
+def test_two_inputs_in_one_session_never_mix(spark, sf0001, tmp_path):
+    small = fixtures.write_folder(spark, str(tmp_path / "small"))
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    pipeline.run_ingest_bronze(spark, sf0001, a)
+    pipeline.run_ingest_bronze(spark, small, b)
+    silver = pipeline.run_bronze_to_silver(spark, sf0001, a)
+    assert silver.count() == pipeline.run_bronze_to_silver(spark, sf0001, str(tmp_path / "c"), from_sources=True).count()
+    assert silver.count() > pipeline.run_bronze_to_silver(spark, small, b).count()
+
+
+def test_raw_tables_carry_their_comments(spark, sf0001, tmp_path):
+    pipeline.run_ingest_bronze(spark, sf0001, str(tmp_path))
+    for table, (_, comment) in pipeline.RAW_TABLES.items():
+        assert spark.catalog.getTable(f"{pipeline.BRONZE}.{table}").description == comment
+
+
+def test_single_stage_jobs_write_only_their_own_tables(spark, tmp_path):
+    small = fixtures.write_folder(spark, str(tmp_path / "stage"))
+    root = pipeline.pipeline_root(spark, small)
+    pipeline.bronze_to_silver(spark, small)
+    assert os.listdir(root.removeprefix("file:")) == [pipeline.SILVER]
+    pipeline.publish_feature_table(spark, small)
+    assert sorted(os.listdir(root.removeprefix("file:"))) == sorted([pipeline.SILVER, pipeline.FEATURE_STORE])
+
+
+def test_summary_job_stores_its_snapshot(spark, tmp_path):
+    small = fixtures.write_folder(spark, str(tmp_path / "summary"))
+    returned = audit.user_features_summary_stats(spark, small)
+    stored = read_table(spark, pipeline.pipeline_root(spark, small), pipeline.FEATURES, "user_features_summary_stats")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, returned.collect()))
+    assert stored.count() == 5

@@ -9,9 +9,9 @@ from larder.operators import corrections as corr
 from larder.operators import features as feat
 from larder.operators import profile as prof
 from larder.operators import quality as q
-from larder.plans import audit, basket, corrections, feed, quality
+from larder.plans import audit, basket, corrections, feed, pipeline, quality
 from larder.sources import versioned
-from larder.sources.tables import KeyViolation, TableExists, publish_keyed_table
+from larder.sources.tables import KeyViolation, TableExists, publish_keyed_table, read_table, save_table
 
 
 def test_good_plus_quarantined_is_input(spark, sf001):
@@ -175,14 +175,53 @@ def test_rule_table_statuses(spark):
         q.load_rules(rules, "t", target)
 
 
-def test_feature_merge_equals_recompute_and_is_idempotent(spark, sf001, scratch_dir):
-    path = f"{scratch_dir}/features"
-    first = corrections.feature_table_merge_at(spark, sf001, path)
-    versions = versioned.complete_versions(spark, path)
-    expected = sorted(tuple(r) for r in corrections.corrected_user_features(spark, sf001).collect())
-    assert sorted(tuple(r) for r in first.collect()) == expected
-    corrections.feature_table_merge_at(spark, sf001, path)
-    assert versioned.complete_versions(spark, path) == versions
+def _copy_input(spark, source, target, orders):
+    """The tables of ``source`` with other batch orders."""
+    for name in ("lines_prior", "lines_train", "products", "order_feed"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    orders.write.mode("overwrite").parquet(f"{target}/shop_orders.parquet")
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_merges_follow_batch_and_feed_and_repeat_as_no_op(spark, sf0001, scratch_dir):
+    data, orders_table, root = f"{scratch_dir}/data", f"{scratch_dir}/orders", f"{scratch_dir}/run"
+    all_orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    features_table = f"{root}/{pipeline.FEATURE_STORE}/user_features"
+    # Start from a published table without corrections, so that the first merge updates it in place.
+    _copy_input(spark, sf0001, data, all_orders.where("user_id % 3 > 0"))
+    inputs = pipeline.batch_inputs(spark, data)
+    pipeline.publish(pipeline.with_inputs(basket.user_features(spark, data), inputs), root, replace=True)
+    for step in ("corrections arrive", "batch orders grow"):
+        if step == "batch orders grow":
+            _copy_input(spark, sf0001, data, all_orders)
+            assert pipeline.batch_inputs(spark, data) != inputs
+        for _ in range(2):
+            merged = corrections.merge_into_published(spark, data, root)
+            assert _rows(merged) == _rows(corrections.corrected_user_features(spark, data))
+            orders = corrections.merge_feed_into_orders(spark, data, orders_table)
+            assert _rows(orders) == _rows(corrections.corrected_orders(spark, data).select(*orders.columns))
+            versions = [versioned.complete_versions(spark, t) for t in (features_table, orders_table)]
+        assert versions == ([[1, 2], [1]] if step == "corrections arrive" else [[1, 2, 3], [1, 2]])
+
+
+def test_tables_survive_reruns_and_failed_writes(spark, scratch_dir):
+    save_table(spark.range(3).toDF("x"), scratch_dir, "safe_test", "t")
+    first = read_table(spark, scratch_dir, "safe_test", "t")
+    with pytest.raises(Exception, match="made up"):
+        save_table(spark.range(5).selectExpr("raise_error('made up') AS x"), scratch_dir, "safe_test", "t")
+    assert read_table(spark, scratch_dir, "safe_test", "t").count() == spark.table("safe_test.t").count() == 3
+    save_table(spark.range(7).toDF("x"), scratch_dir, "safe_test", "t")
+    assert first.count() == 3
+    assert read_table(spark, scratch_dir, "safe_test", "t").count() == spark.table("safe_test.t").count() == 7
+
+
+def test_storage_errors_never_lead_to_an_overwrite(spark, scratch_dir):
+    df = spark.createDataFrame([(1, 0.5)], "user_id BIGINT, x DOUBLE")
+    with pytest.raises(Exception, match="nowhere"):
+        publish_keyed_table(df, "nowhere://bucket", "unreachable_test", "t", ["user_id"], "d")
 
 
 def test_orders_merge_is_idempotent(spark, sf001, scratch_dir):
