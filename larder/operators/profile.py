@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PSI_FLOOR = 0.0001
@@ -162,27 +162,17 @@ def compare_means(base: DataFrame, current: DataFrame, columns: Sequence[str], t
     return mean_shift(tagged, columns, F.col("_base"), ~F.col("_base"), threshold)
 
 
-def _bin_labels(bins: int) -> list[str]:
-    return [f"b{i:02d}" for i in range(bins)] + ["under", "over", "null"]
+def _bin_of(v: Column, lo: float | None, hi: float | None, bins: int) -> Column:
+    """Number of the equal-width bin of ``v`` over [lo, hi], whose last one also holds ``hi``.
 
-
-def _bin_of(v: Column, lo: float, hi: float, bins: int) -> Column:
-    """Equal-width bin of ``v`` over [lo, hi]; the last bin also holds ``hi``."""
-    if lo < hi:
-        width = (hi - lo) / bins
-        idx = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
-        return (
-            F.when(v.isNull(), F.lit("null"))
-            .when(v < F.lit(lo), F.lit("under"))
-            .when(v > F.lit(hi), F.lit("over"))
-            .otherwise(F.format_string("b%02d", idx))
-        )
-    return (
-        F.when(v.isNull(), F.lit("null"))
-        .when(v < F.lit(lo), F.lit("below"))
-        .when(v > F.lit(lo), F.lit("above"))
-        .otherwise(F.lit("equal"))
-    )
+    -1 holds NULL, -2 what lies below and ``bins`` what lies above. A constant baseline
+    has the one bin 0, and so has one without any value.
+    """
+    if lo is None:
+        return F.when(v.isNull(), -1).otherwise(0)
+    width = (hi - lo) / bins or 1.0
+    place = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
+    return F.when(v.isNull(), -1).when(v < F.lit(lo), -2).when(v > F.lit(hi), bins).otherwise(place)
 
 
 def population_stability(
@@ -196,47 +186,35 @@ def population_stability(
     empty bins count as ``0.0001``. ``psi = sum((cur - base) * ln(cur / base))``.
 
     Two small aggregates: the baseline range (two numbers per column, read on
-    the driver to place the bin edges) and the bin counts of both periods.
+    the driver to place the bin edges) and the rows per column and bin of both periods.
     """
     bounds = df.where(is_base).agg(
         *[F.min(F.col(c).cast("double")).alias(f"_lo{i}") for i, c in enumerate(columns)],
         *[F.max(F.col(c).cast("double")).alias(f"_hi{i}") for i, c in enumerate(columns)],
     ).first()
-    aggs = [F.count_if(is_base).alias("_nb"), F.count_if(is_current).alias("_nc")]
-    label_sets: list[list[str]] = []
-    for i, c in enumerate(columns):
-        lo, hi = bounds[f"_lo{i}"], bounds[f"_hi{i}"]
-        v = F.col(c).cast("double")
-        if lo is None:
-            labels = ["null", "value"]
-            b = F.when(v.isNull(), F.lit("null")).otherwise(F.lit("value"))
-        elif lo < hi:
-            labels = _bin_labels(bins)
-            b = _bin_of(v, lo, hi, bins)
-        else:
-            labels = ["below", "equal", "above", "null"]
-            b = _bin_of(v, lo, hi, bins)
-        label_sets.append(labels)
-        for j, lab in enumerate(labels):
-            aggs.append(F.count_if(is_base & (b == F.lit(lab))).alias(f"_b{i}_{j}"))
-            aggs.append(F.count_if(is_current & (b == F.lit(lab))).alias(f"_c{i}_{j}"))
-    counts = df.agg(*aggs)
-    floor = F.lit(PSI_FLOOR)
-    rows = []
-    for i, c in enumerate(columns):
-        terms = []
-        for j in range(len(label_sets[i])):
-            base = F.when(F.col(f"_b{i}_{j}") == 0, floor).otherwise(F.col(f"_b{i}_{j}") / F.col("_nb"))
-            cur = F.when(F.col(f"_c{i}_{j}") == 0, floor).otherwise(F.col(f"_c{i}_{j}") / F.col("_nc"))
-            terms.append((cur - base) * F.log(cur / base))
-        psi = terms[0]
-        for t in terms[1:]:
-            psi = psi + t
-        rows.append(F.struct(F.lit(c).alias("column_name"), psi.cast("double").alias("psi")))
-    return counts.select(F.inline(F.array(*rows)))
+    places = [
+        F.struct(F.lit(c).alias("name"), _bin_of(F.col(c).cast("double"), bounds[f"_lo{i}"], bounds[f"_hi{i}"], bins).alias("bin"))
+        for i, c in enumerate(columns)
+    ]
+    counts = (
+        df.select(is_base.alias("base"), is_current.alias("current"), F.inline(F.array(*places)))
+        .groupBy("name", "bin")
+        .agg(F.count_if("base").alias("base"), F.count_if("current").alias("current"))
+    )
+    # Every row has one bin per column, so a column's bins add up to the period's rows.
+    # A bin that is empty in both periods adds nothing.
+    of_column = Window.partitionBy("name")
+    base, current = (
+        F.when(F.col(p) == 0, F.lit(PSI_FLOOR)).otherwise(F.try_divide(F.col(p), F.sum(p).over(of_column)))
+        for p in ("base", "current")
+    )
+    terms = counts.select("name", base.alias("base"), current.alias("current")).withColumn(
+        "term", (F.col("current") - F.col("base")) * F.log(F.col("current") / F.col("base"))
+    )
+    sums = [F.coalesce(F.sum(F.when(F.col("name") == c, F.col("term"))), F.lit(0.0)).alias(f"_{i}") for i, c in enumerate(columns)]
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("psi")) for i, c in enumerate(columns)]
+    return terms.agg(*sums).select(F.inline(F.array(*rows)))
 
 
 def psi_flags(psi: DataFrame, threshold: float = 0.2) -> DataFrame:
     return psi.withColumn("flagged", F.coalesce(F.col("psi") > F.lit(threshold), F.lit(False)))
-
-

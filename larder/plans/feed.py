@@ -7,6 +7,8 @@ here counts each event once. Days and hours are UTC.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +29,24 @@ MEAN_SHIFT_THRESHOLD = 0.1
 PSI_THRESHOLD = 0.2
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each event once.
+def feed_events(spark: SparkSession, data_dir: str, *columns: str, periods: Sequence[tuple] = ()) -> DataFrame:
+    """Each event once, of the given ``periods`` of event time or of all: its id and ``columns``, by default all.
 
-    Repeated deliveries of an event are identical copies, so a whole-row
-    ``distinct`` keeps exactly one per event_id. It plans as a hash aggregate
-    with map-side reduction, where ``dropDuplicates(["event_id"])`` would sort
-    every row on both sides of the shuffle.
+    Repeated deliveries of an event are identical copies, so a ``distinct`` over the
+    columns that are needed keeps exactly one. It plans as a hash aggregate with
+    map-side reduction, where ``dropDuplicates(["event_id"])`` would sort every row
+    on both sides of the shuffle. The scan reads only these columns and periods.
     """
-    return feed.distinct()
+    feed = read_raw(spark, data_dir, "order_feed")
+    if periods:
+        feed = feed.where(reduce(Column.__or__, map(in_period, periods)))
+    return (feed.select("event_id", *columns) if columns else feed).distinct()
 
 
-def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_events(read_raw(spark, data_dir, "order_feed"))
+def watched_events(spark: SparkSession, data_dir: str, periods: Sequence[tuple] = ()) -> DataFrame:
+    """Each event with its time and the fields that are watched for drift, typed."""
+    events = feed_events(spark, data_dir, "event_time", *DRIFT_COLUMNS, periods=periods)
+    return events.withColumns({c: lenient_int(c) for c in DRIFT_COLUMNS})
 
 
 def typed_feed(feed: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def in_period(period: tuple[dt.datetime, dt.datetime], ts: str = "event_time") -
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived more than an hour after they happened, with the delay."""
     return (
-        feed_events(spark, data_dir)
+        feed_events(spark, data_dir, "order_id", "event_time", "arrival_time")
         .where(is_late())
         .select(
             "event_id",
@@ -81,7 +88,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordering users, distinct orders and events per UTC day."""
     return (
-        feed_events(spark, data_dir)
+        feed_events(spark, data_dir, "event_time", "user_id", "order_id")
         .groupBy(utc_date("event_time").alias("day"))
         .agg(
             F.count_distinct("user_id").alias("users"),
@@ -98,7 +105,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     whatever the number of users.
     """
     return (
-        feed_events(spark, data_dir)
+        feed_events(spark, data_dir, "event_time", "user_id")
         .groupBy(utc_date("event_time").alias("day"))
         .agg(
             F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"),
@@ -128,13 +135,13 @@ def hourly_orders(events: DataFrame) -> DataFrame:
 
 def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shift of the feed's hour and gap fields, second half of March against the first."""
-    events = typed_feed(feed_events(spark, data_dir))
+    events = watched_events(spark, data_dir, [BASELINE, CURRENT])
     return prof.mean_shift(events, DRIFT_COLUMNS, in_period(BASELINE), in_period(CURRENT), MEAN_SHIFT_THRESHOLD)
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of the feed's hour and gap fields between the two halves."""
-    events = typed_feed(feed_events(spark, data_dir))
+    events = watched_events(spark, data_dir, [BASELINE, CURRENT])
     psi = prof.population_stability(events, DRIFT_COLUMNS, in_period(BASELINE), in_period(CURRENT))
     return prof.psi_flags(psi, PSI_THRESHOLD)
 
@@ -206,7 +213,8 @@ def feed_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table; the rows of this run are returned.
     """
     run_time = dt.datetime.now(dt.timezone.utc)
-    profile = daily_profile(typed_feed(feed_events(spark, data_dir)))
+    events = watched_events(spark, data_dir)
+    profile = daily_profile(events)
     append_history(profile, job_dir(spark, "feed_stats", input_key(data_dir), "history"), run_time)
     return profile
 
@@ -220,7 +228,7 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run_time = dt.datetime.now(dt.timezone.utc)
     root = job_dir(spark, "feed_stats", input_key(data_dir))
     # The deduplicated feed feeds four aggregates; keep it for their duration.
-    events = typed_feed(feed_events(spark, data_dir)).select("event_time", *DRIFT_COLUMNS).persist()
+    events = watched_events(spark, data_dir).persist()
     try:
         append_history(daily_profile(events), f"{root}/history", run_time)
         append_history(drift_report(events), f"{root}/alerts", run_time)

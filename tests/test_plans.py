@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from larder.operators import quality as q
-from larder.plans import basket, quality
+from larder.plans import basket, feed, quality
 
 
 def plan_text(df) -> str:
@@ -41,3 +41,12 @@ def test_silver_prunes_columns_for_features(spark, sf001):
     text = plan_text(basket.user_features(spark, sf001))
     assert "ReadSchema: struct<product_id:bigint>" in text
     assert "add_to_cart_order" not in text
+
+
+def test_feed_jobs_read_only_their_columns_and_periods(spark, sf001):
+    users = plan_text(feed.daily_users(spark, sf001))
+    assert "ReadSchema: struct<event_id:bigint,order_id:bigint,user_id:bigint,event_time:timestamp>" in users
+    drift = plan_text(feed.stats_drift(spark, sf001))
+    pushed = next(line for line in drift.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(event_time" in pushed and "LessThan(event_time" in pushed
+    assert "eval_set" not in drift
