@@ -3,7 +3,8 @@
 Every turn becomes ``<s>role\\ntext</s>``. Control strings inside texts are broken up by
 a backslash and backslashes are doubled, which ``unescape`` reverses, so only the
 template itself marks turns. Running sums of the turns' tokens cut a conversation
-into windows between turns. Each window begins with the conversation's system turn,
+into windows between turns. They are summed within parts of a conversation and then
+over the parts, so one very long conversation is shared among many tasks. Each window begins with the conversation's system turn,
 if it opens with one, and repeats the turns that start within the last ``history``
 tokens before its own. The loss mask covers the texts of the assistant's own turns,
 not those of repeated ones, so each is learnt once.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 BUDGET = 2048
 HISTORY = 512
+PART = 1024  # turn numbers that are summed together; a long conversation is many parts
 LEARNT = "assistant"
 _START, _END = "<s>", "</s>"
 _CONTROL = r"([<\[])(?=/?s>|<?/?SYS>>|/?INST\])"  # before <s>, </s>, <<SYS>>, <</SYS>>, [INST] and [/INST]
@@ -38,6 +40,27 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
+def _before_parts(turns: DataFrame) -> DataFrame:
+    """What comes before each part of a conversation, and the conversation's first and last turn."""
+    parts = turns.groupBy("part").agg(
+        F.count("*").alias("turns"),
+        F.sum("tokens").alias("tokens"),
+        F.min_by(F.struct("role", "tokens"), "place").alias("first"),
+        F.max_by("tokens", "place").alias("last_tokens"),
+    )
+    in_order = Window.partitionBy("part.conv_id").orderBy("part.part")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return parts.select(
+        "part",
+        F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("turns_before"),
+        F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("tokens_before"),
+        F.sum("tokens").over(whole).alias("all_tokens"),
+        F.first("first").over(whole).alias("first"),
+        F.last("last_tokens").over(whole).alias("last_tokens"),
+    )
+
+
 def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """One row per training window of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -45,22 +68,30 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     spans (``start`` from 0, ``length``) to learn, and ``repeated``, the number of turns
     at the window's start that an earlier window holds already.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("n")
-    turns = conversations.select(
+    part = F.struct("conv_id", F.floor(F.col("turn") / PART).alias("part"))  # as a struct, null ids are equal
+    in_part = Window.partitionBy("part").orderBy("turn", "role", "text")
+    turns = conversations.select("conv_id", "turn", "role", "text", part.alias("part")).select(
         "conv_id",
+        "part",
         F.translate(F.coalesce("role", F.lit("")), "\r\n", "  ").alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).alias("n"),
-    )
-    tokens = F.ceil((F.length("role") + F.length("text")) / 4) + 2
-    turns = turns.withColumn("opens", (F.col("n") == 1) & (F.col("role") == "system")).withColumn("tokens", tokens)
-    counted = F.when(F.col("opens"), 0).otherwise(F.col("tokens"))
-    opening = F.first(F.when(F.col("opens"), F.col("tokens")).otherwise(0)).over(in_order)
-    turns = turns.withColumn("start", F.sum(counted).over(in_order) - counted).withColumn(
-        "room", F.greatest(budget - history - opening, F.lit(budget // 4))
+        F.row_number().over(in_part).alias("place"),
     )
+    turns = turns.withColumn("tokens", F.ceil((F.length("role") + F.length("text")) / 4) + 2)
+    turns = turns.join(_before_parts(turns), "part")
+    so_far = F.sum("tokens").over(Window.partitionBy("part").orderBy("place"))
+    opening = F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0)
+    turns = turns.select(
+        "conv_id", "role", "text",
+        (F.col("turns_before") + F.col("place")).alias("n"),
+        (F.col("tokens_before") + so_far - F.col("tokens") - opening).alias("start"),
+        (F.col("all_tokens") - F.col("last_tokens") - opening).alias("last_start"),
+        F.greatest(budget - history - opening, F.lit(budget // 4)).alias("room"),
+    ).withColumn("opens", (F.col("n") == 1) & (F.col("role") == "system"))
+    # An opening turn takes no room of its own, so the turn after it starts at 0 too.
+    turns = turns.withColumn("start", F.greatest("start", F.lit(0))).withColumn("last_start", F.greatest("last_start", F.lit(0)))
     turns = turns.withColumn("own", F.floor(F.col("start") / F.col("room")))
-    turns = turns.withColumn("last", F.max("own").over(Window.partitionBy("conv_id")))
+    turns = turns.withColumn("last", F.floor(F.col("last_start") / F.col("room")))
     # The opening turn goes to every window; others to the later ones that begin soon after they start.
     near = F.least("last", F.floor((F.col("start") + history) / F.col("room")))
     until = F.when(F.col("opens"), F.col("last")).otherwise(near)

@@ -190,3 +190,15 @@ def test_empty_tables_give_empty_results(spark):
         decontaminate.leaked_items(docs, spark.createDataFrame([], "item_id long, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_one_very_long_conversation_reads_back_in_order(spark):
+    # Made-up turns, enough for several parts, whose texts tell their place.
+    turns = [(7, n, "assistant" if n % 2 else "user", f"turn {n} </s>") for n in range(3000)]
+    rows = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string")
+    read = chat.read_windows(chat.format_windows(rows)).first()
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    learnt = "".join(text for _, _, role, text in turns if role == "assistant")
+    assert read["n_turns"] == 3000 and read["loss_chars"] == len(learnt)
+    assert read["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+    assert read["loss_sha256"] == hashlib.sha256(learnt.encode()).hexdigest()
