@@ -4,6 +4,9 @@ Rules are SQL predicates kept in a table, so any helper they call must be a
 function the session knows by name. These are SQL functions, not Python UDFs:
 Catalyst inlines them and the rule stays in generated code with no Python
 worker.
+
+Rules may also call any function that the caller has registered in the session, with
+``CREATE TEMPORARY FUNCTION`` or ``spark.udf.register``, before the job starts.
 """
 
 from __future__ import annotations

@@ -295,3 +295,10 @@ def test_reorder_model_stores_versions_with_feature_names(spark, sf0001):
     version = versioned.complete_versions(spark, f"{root}/scores")[-1]
     fitted = PipelineModel.load(versioned.version_path(f"{root}/reorder", version))
     assert fitted.stages[0].getInputCols() == model.MODEL_FEATURES
+
+
+def test_rules_call_functions_that_the_caller_registered(spark):
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION is_even(x INT) RETURNS BOOLEAN RETURN x % 2 = 0")
+    target = spark.createDataFrame([(1,), (2,), (4,)], "x INT")
+    rules = q.load_rules(q.rules_table(spark, [("even", "is_even(x)", "t")]), "t", target)
+    assert [(r["passed"], r["failed"]) for r in q.rule_metrics(target, rules, "t").collect()] == [(2, 1)]
