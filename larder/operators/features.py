@@ -20,7 +20,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 USER = "user_id"
@@ -152,6 +152,34 @@ def user_features_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def features_before_order(orders: DataFrame) -> DataFrame:
+    """The three user features as they stood before each order, and ``prior_orders``, how many they rest on.
+
+    Takes the per-order rows of ``user_features_from_orders``, with NULL ``lines`` for orders
+    without any: these get a row but add to no later one. A running frame over the user's
+    orders, which ends before the current one, gives all features in one pass.
+    """
+    per_order = (
+        _orders(orders)
+        .groupBy(*ORDER_KEYS)
+        .agg(
+            F.sum("lines").alias("_lines"),
+            F.sum("reorders").alias("_reorders"),
+            F.min(F.when(F.col("lines").isNotNull(), F.col("days_since_prior_order"))).alias("_gap"),
+        )
+    )
+    before = Window.partitionBy(USER).orderBy("order_number").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.when(F.col("_lines").isNotNull(), F.coalesce("_gap", F.lit(0)).cast("double"))
+    lines = F.sum("_lines").over(before)
+    return per_order.select(
+        *ORDER_KEYS,
+        F.count("_lines").over(before).alias("prior_orders"),
+        F.when(lines > 0, F.coalesce(F.sum("_reorders").over(before), F.lit(0)).cast("double") * 100.0 / lines).alias("pct_reorders"),
+        F.avg(gap).over(before).alias("avg_days_btw_orders"),
+        F.avg(F.col("_lines").cast("double")).over(before).alias("avg_order_size"),
+    )
+
+
 def cohort_filter(df: DataFrame, cohort: Iterable | DataFrame, key: str = USER) -> DataFrame:
     """Keep rows of the listed entities.
 
@@ -195,5 +223,3 @@ def grouped_feature(
     # satisfies the grouping, so this adds no shuffle.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.select(*needed).repartition(parts, *keys).groupBy(*keys).applyInPandas(fn, schema)
-
-

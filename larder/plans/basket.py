@@ -66,7 +66,7 @@ def join_silver(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     return orders.join(with_products, "order_id", "inner").select(*SILVER_COLUMNS)
 
 
-def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Silver reduced to one row per order row: its line count, reorder sum and
     number of lines with a NULL reorder flag.
 
@@ -76,7 +76,7 @@ def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
     aggregation before the shuffle, so the order join and everything after it
     move one row per order instead of one per line. The product join keeps both
     sides shuffled straight from their scans, so adaptive execution can still
-    split the hot product. Orders without lines leave.
+    split the hot product. Orders without lines leave, or have NULL counts if ``how`` is ``left``.
     """
     per_order = (
         lines.join(products.select("product_id"), "product_id", "inner")
@@ -87,7 +87,7 @@ def order_lines_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
             F.count_if(F.col("reordered").isNull()).alias("unflagged_lines"),
         )
     )
-    return orders.join(per_order, "order_id", "inner")
+    return orders.join(per_order, "order_id", how)
 
 
 def order_rows(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
