@@ -15,14 +15,14 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-import sys
 from functools import reduce
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions import ship_code
+
 USER = "user_id"
 ORDER_KEYS = ["user_id", "order_number"]
 FEATURE_COLUMNS = ["pct_reorders", "avg_days_btw_orders", "avg_order_size"]
@@ -212,11 +212,7 @@ def grouped_feature(
     """
     keys = [key] if isinstance(key, str) else list(key)
     needed = keys + [c for c in columns if c not in keys]
-    module = sys.modules.get(fn.__module__)
-    if module is not None and fn.__module__ != "__main__":
-        # Ship the function's code with the task, so Python workers need not
-        # have the module installed.
-        cloudpickle.register_pickle_by_value(module)
+    ship_code(fn)
     # An explicit partition count keeps adaptive execution from merging the
     # (often small) input into a few tasks: the Python work is the costly part,
     # so it should spread over all cores. Hash partitioning on the key already

@@ -44,6 +44,7 @@ class QualityGateError(RuntimeError):
 class Rule:
     name: str
     constraint: str
+    level: str = "row"
 
     def passes(self) -> Column:
         """True when the row passes; NULL counts as a failure."""
@@ -66,14 +67,24 @@ def rules_for_tag(rules: DataFrame, tag: str) -> DataFrame:
     return picked
 
 
-def _is_boolean_predicate(target: DataFrame, constraint: str) -> bool:
-    """Whether the text is a condition on single rows; an aggregate is none."""
+def rule_level(target: DataFrame, constraint: str) -> str | None:
+    """What the text is a condition on: single rows (``row``), whole columns (``column``) or neither.
+
+    The analyzer decides, against the target's schema; no data is read.
+    """
     try:
-        target.where(F.expr(constraint))
         dtype = target.select(F.expr(constraint).alias("_rule")).schema["_rule"].dataType
     except (AnalysisException, ParseException):
-        return False
-    return isinstance(dtype, (T.BooleanType, T.NullType))
+        return None
+    if not isinstance(dtype, (T.BooleanType, T.NullType)):
+        return None
+    for level, test in (("row", target.where), ("column", target.agg)):
+        try:
+            test(F.expr(constraint))
+            return level
+        except AnalysisException:
+            continue
+    return None
 
 
 def rule_status(
@@ -112,7 +123,7 @@ def rule_status(
     invalid = [
         (r["tag"], r["constraint"])
         for r in pending
-        if not _is_boolean_predicate(targets[r["tag"]][1], r["constraint"])
+        if rule_level(targets[r["tag"]][1], r["constraint"]) != "row"
     ]
     is_invalid = F.lit(False)
     for tag, constraint in invalid:
@@ -137,25 +148,23 @@ def collect_rules(rules: DataFrame) -> list[tuple[str, str, str]]:
     return [(r["tag"], r["name"], r["constraint"]) for r in rows]
 
 
-def rules_from(collected: Sequence[tuple[str, str, str]], tag: str, target: DataFrame | None = None) -> list[Rule]:
+def rules_from(
+    collected: Sequence[tuple[str, str, str]], tag: str, target: DataFrame | None = None, levels: Sequence[str] = ("row",)
+) -> list[Rule]:
     """The rules of one tag from ``collect_rules`` output, sorted by name.
 
-    Two different predicates under one name raise ``RuleError``, as does a
-    predicate that is not a boolean expression over ``target``.
+    Rules that are no condition over ``target``, of one of the ``levels``, are left out, as
+    ``rule_status`` reports. Of the others, two different predicates under one name raise ``RuleError``.
     """
-    by_name: dict[str, str] = {}
+    found: dict[str, Rule] = {}
     for t, name, constraint in collected:
-        if t != tag:
+        level = "row" if t != tag or target is None else rule_level(target, constraint)
+        if t != tag or level not in levels:
             continue
-        if name in by_name and by_name[name] != constraint:
+        if name in found and found[name].constraint != constraint:
             raise RuleError(f"rule {name!r} of tag {tag!r} has two different predicates")
-        by_name[name] = constraint
-    out = [Rule(n, by_name[n]) for n in sorted(by_name)]
-    if target is not None:
-        for rule in out:
-            if not _is_boolean_predicate(target, rule.constraint):
-                raise RuleError(f"rule {rule.name!r}: {rule.constraint!r} is not a boolean predicate")
-    return out
+        found[name] = Rule(name, constraint, level)
+    return [found[name] for name in sorted(found)]
 
 
 def load_rules(rules: DataFrame, tag: str, target: DataFrame | None = None) -> list[Rule]:
@@ -224,6 +233,28 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], tag: str) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def rule_report(df: DataFrame, rules: Sequence[Rule], tag: str) -> DataFrame:
+    """Result of rules on rows and on whole columns: ``tag, rule, level, failed, passed``.
+
+    All are tested in one aggregate. ``failed`` counts the rows that break a row rule and
+    is NULL for a column rule, which is tested once; one that gives NULL has not passed.
+    """
+    if not rules:
+        return df.sparkSession.createDataFrame([], "tag STRING, rule STRING, level STRING, failed BIGINT, passed BOOLEAN")
+    results = df.agg(*[(F.count_if(~r.passes()) if r.level == "row" else r.passes()).alias(f"_{i}") for i, r in enumerate(rules)])
+    rows = [
+        F.struct(
+            F.lit(tag).alias("tag"),
+            F.lit(r.name).alias("rule"),
+            F.lit(r.level).alias("level"),
+            (F.col(f"_{i}") if r.level == "row" else F.lit(None)).cast("bigint").alias("failed"),
+            (F.col(f"_{i}") == 0 if r.level == "row" else F.col(f"_{i}")).alias("passed"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    return results.select(F.inline(F.array(*rows)))
+
+
 def failing_row_count(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row: ``rows`` and ``failing_rows`` (rows breaking at least one rule)."""
     return df.agg(

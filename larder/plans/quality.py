@@ -7,12 +7,14 @@ rules it has.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions import weekday_code
+from larder.functions import register_check, weekday_code
 from larder.operators import quality as q
 from larder.plans import basket
 from larder.plans import sql_text
@@ -50,6 +52,11 @@ def rules_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "quality_rules")
 
 
+def all_rules(spark: SparkSession, data_dir: str, more_rules: DataFrame | None) -> DataFrame:
+    stored = rules_of(spark, data_dir)
+    return stored if more_rules is None else stored.unionByName(more_rules)
+
+
 def checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A checked table as its rules see it: orders typed, the others as stored."""
     if table == "shop_orders":
@@ -178,6 +185,35 @@ def gated_write(spark: SparkSession, data_dir: str, root: str, database: str = "
     return report
 
 
+def rule_report(spark: SparkSession, data_dir: str, more_rules: DataFrame | None = None) -> DataFrame:
+    """Check the rules on rows and those on whole columns of the four tables, each table in one aggregate.
+
+    ``more_rules`` are rows in the form of the rule table that apply beside it.
+    """
+    collected = q.collect_rules(all_rules(spark, data_dir, more_rules))
+    parts = []
+    for tag, (_, df) in checked_tables(spark, data_dir).items():
+        parts.append(q.rule_report(df, q.rules_from(collected, tag, df, levels=("row", "column")), tag))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def product_rule_flags(
+    spark: SparkSession,
+    data_dir: str,
+    more_rules: DataFrame | None = None,
+    checks: Mapping[str, Callable[..., pd.Series]] | None = None,
+) -> DataFrame:
+    """Every product with the sorted names of the rules it breaks.
+
+    ``checks`` are functions of the caller's own, by the name under which rule text calls them.
+    """
+    for name, check in (checks or {}).items():
+        register_check(spark, name, check)
+    products = read_raw(spark, data_dir, "products")
+    rules = q.load_rules(all_rules(spark, data_dir, more_rules), PRODUCT_TAG, products)
+    return q.flag_rules(products, rules).select("product_id", "product_name", "failed_rules")
+
+
 def normalized_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday names and numbers reconciled into one 0..6 code, Sunday being 0."""
     return read_raw(spark, data_dir, "shop_orders").select(
