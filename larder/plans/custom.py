@@ -1,98 +1,74 @@
-"""A user-supplied per-user feature run as a grouped pandas function.
-
-``longest_reorder_streak`` is the example: the longest run of consecutive
-orders (by order number) that each contain at least one reordered product.
-Runs over ordered sequences are awkward as native aggregates, so the sequence
-logic is plain pandas. Lines are first reduced natively to one row per order
-(partial aggregation before the shuffle), so each user's group holds orders,
-not lines.
+"""A per-user feature that native aggregates cannot express: the phases of a shopping rhythm.
+
+Where a user's days between orders change for good, a new phase begins. The best split of
+all is found by dynamic programming in a grouped pandas function. Orders are first reduced
+natively to one row each, so a user's group holds a few numbers per order.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from math import lcm
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.features import grouped_feature
-from larder.plans import basket
-from larder.plans.basket import typed_lines_of, typed_orders_of
-from larder.sources.raw import read_raw
-
-STREAK_SCHEMA = "user_id BIGINT, orders INT, longest_reorder_streak INT"
-
-
-def longest_reorder_streak(orders: pd.DataFrame) -> pd.DataFrame:
-    """One user's orders -> the longest run of consecutive orders with a reorder."""
-    numbers = orders["order_number"].to_numpy()
-    flags = orders["has_reorder"].to_numpy(dtype=bool)
-    ranked = np.argsort(numbers, kind="stable")
-    best = run = 0
-    previous = None
-    for number, has_reorder in zip(numbers[ranked].tolist(), flags[ranked].tolist()):
-        consecutive = previous is not None and number == previous + 1
-        run = (run + 1 if consecutive else 1) if has_reorder else 0
-        best = max(best, run)
-        previous = number
-    return pd.DataFrame(
-        {
-            "user_id": orders["user_id"].to_numpy()[:1],
-            "orders": np.array([len(numbers)], dtype=np.int32),
-            "longest_reorder_streak": np.array([best], dtype=np.int32),
-        }
-    )
-
-
-def per_order_reorders(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Whether each (user, order number) has a silver line with reordered = 1.
-
-    Lines are reduced per order_id right after the product join (partial
-    aggregation before the shuffle), then joined to orders, as for the
-    native features.
+from larder.operators import features as feat
+from larder.plans.basket import order_rows_of, typed_orders_of
+
+PHASE_COST = 300  # what a further phase must save in squared days
+PHASES_SCHEMA = "user_id BIGINT, phase INT, first_order INT, last_order INT, orders BIGINT, mean_gap DOUBLE"
+
+
+def best_phases(gaps: list[int], phase_cost: int = PHASE_COST) -> list[int]:
+    """Where the phases begin that make squared distances from phase means, plus ``phase_cost`` each, least.
+
+    Of equally good splits, the one with fewest phases counts, then the one whose second
+    phase begins earliest, then the third. Sums are whole numbers, scaled by a
+    common multiple of all phase lengths, so equal totals are equal.
     """
-    flagged = (
-        lines.join(products.select("product_id"), "product_id", "inner")
-        .groupBy("order_id")
-        .agg(F.bool_or(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("has_reorder"))
-    )
-    return (
-        orders.join(flagged, "order_id", "inner")
-        .where(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
-        .groupBy("user_id", "order_number")
-        .agg(F.bool_or("has_reorder").alias("has_reorder"))
-    )
+    size = len(gaps)
+    scale = lcm(*range(1, size + 1))
+    best = [(0, 0, size)] * (size + 1)  # from each place on: total, phases, where the next phase begins
+    for first in range(size - 1, -1, -1):
+        total = squares = 0
+        choices = []
+        for after in range(first + 1, size + 1):
+            total += gaps[after - 1]
+            squares += gaps[after - 1] ** 2
+            cost = squares * scale - total**2 * (scale // (after - first)) + phase_cost * scale
+            choices.append((cost + best[after][0], 1 + best[after][1], after))
+        best[first] = min(choices)
+    starts, at = [], 0
+    while at < size:
+        starts.append(at)
+        at = best[at][2]
+    return starts
+
+
+def rhythm_phases(orders: pd.DataFrame) -> pd.DataFrame:
+    """One user's orders with their gaps -> one row per phase."""
+    orders = orders.sort_values("order_number")
+    numbers, gaps = orders["order_number"].tolist(), [int(g) for g in orders["days_since_prior_order"]]
+    starts = best_phases(gaps)
+    rows = [
+        (orders["user_id"].iloc[0], phase, numbers[a], numbers[b - 1], b - a, sum(gaps[a:b]) / (b - a))
+        for phase, (a, b) in enumerate(zip(starts, [*starts[1:], len(gaps)], strict=True), 1)
+    ]
+    return pd.DataFrame(rows, columns=["user_id", "phase", "first_order", "last_order", "orders", "mean_gap"])
+
+
+def phases_of(gaps: DataFrame) -> DataFrame:
+    """Phases per user from one row per order; orders without a gap are left out."""
+    known = gaps.where("days_since_prior_order is not null")
+    return feat.grouped_feature(known, "user_id", ["order_number", "days_since_prior_order"], rhythm_phases, PHASES_SCHEMA)
+
+
+def order_rhythm_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user's shopping rhythm changed, over all orders."""
+    return phases_of(feat.order_gaps_from_orders(typed_orders_of(spark, data_dir)))
 
 
 def grouped_custom_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest streak of consecutive orders with a reorder, per user."""
-    return grouped_feature(
-        per_order_reorders(
-            typed_orders_of(spark, data_dir), typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products")
-        ),
-        "user_id",
-        ["order_number", "has_reorder"],
-        longest_reorder_streak,
-        STREAK_SCHEMA,
-    )
-
-
-# The same results restated as DuckDB SQL, for tests ------------------------------------------------
-
-LONGEST_REORDER_STREAK_SQL = f"""
-WITH orders AS (
-  SELECT user_id, order_number, BOOL_OR(COALESCE(reordered = 1, FALSE)) AS has_reorder
-  FROM ({basket.SILVER_LINES_SQL}) s
-  WHERE user_id IS NOT NULL AND order_number IS NOT NULL GROUP BY user_id, order_number),
-marked AS (
-  SELECT *, CASE WHEN has_reorder AND LAG(has_reorder) OVER w AND LAG(order_number) OVER w = order_number - 1
-                 THEN 0 ELSE 1 END AS starts
-  FROM orders WINDOW w AS (PARTITION BY user_id ORDER BY order_number)),
-runs AS (
-  SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY order_number) AS run_id FROM marked),
-lengths AS (
-  SELECT user_id, run_id, COUNT(*) FILTER (WHERE has_reorder) AS run_length FROM runs GROUP BY user_id, run_id)
-SELECT o.user_id, o.orders, COALESCE(l.best, 0) AS longest_reorder_streak
-FROM (SELECT user_id, COUNT(*)::INTEGER AS orders FROM orders GROUP BY user_id) o
-LEFT JOIN (SELECT user_id, MAX(run_length)::INTEGER AS best FROM lengths GROUP BY user_id) l ON o.user_id = l.user_id
-"""
+    """The same phases over each user's silver rows: orders that hold known products."""
+    return phases_of(feat.order_gaps_from_orders(order_rows_of(spark, data_dir)))

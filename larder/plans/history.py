@@ -7,6 +7,8 @@ change only on the days on which one of the user's orders does, and only those a
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from larder.plans.corrections import fold_orders, order_candidates
 from larder.sources.raw import read_raw
 from larder.storage import input_key, job_dir, keep
 
-ALWAYS, FOREVER = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+ALWAYS, FOREVER = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
 
 
 def user_features_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +39,11 @@ def order_versions(batch_orders: DataFrame, feed: DataFrame) -> DataFrame:
     The batch row holds until the order's first event arrives. Of the events of one day, the last counts.
     """
     candidates = order_candidates(batch_orders, feed)
-    first = fold_orders(candidates.where("source = 'batch'")).withColumn("since", ALWAYS)
+    first = fold_orders(candidates.where("source = 'batch'")).withColumn("since", F.lit(ALWAYS))
     events = candidates.where("source = 'feed'").withColumn("since", utc_date("updated_at"))
     daily = latest_by(events, ["order_id", "since"], ["updated_at", "event_id"])
     following = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
-    return first.unionByName(daily).withColumn("until", F.coalesce(following, FOREVER))
+    return first.unionByName(daily).withColumn("until", F.coalesce(following, F.lit(FOREVER)))
 
 
 def feature_versions(versions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

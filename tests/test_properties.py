@@ -173,6 +173,9 @@ def test_rule_table_statuses(spark):
     assert q.rules_for_tag(rules, "missing").count() == 0
     with pytest.raises(q.RuleError):
         q.load_rules(rules, "t", target)
+    # Invalid rules are left out, also where another one has the same name.
+    usable = rules.where("name <> 'dup'").union(q.rules_table(spark, [("ok_rule", "nope > 2", "t")]))
+    assert [r.name for r in q.load_rules(usable, "t", target)] == ["ok_rule"]
 
 
 def _copy_input(spark, source, target, orders):
