@@ -3,15 +3,14 @@
 A gear hash over the last few bytes cuts texts into short chunks, which recur within
 and across documents; each distinct chunk is encoded once. A cut may split a token,
 so every join is encoded again with the text around it. That stretch widens until it
-begins and ends where the tokenizer starts afresh whatever surrounds it: between a
-letter and an ASCII character that is none, or between a visible ASCII character and
-white space. From there on the ids agree exactly with those of the whole text.
-
-This holds for tokenizers that first split text so that no piece continues across such
-a place, as the usual patterns do, and whose special tokens have none but before a bar
-(``<|endoftext|>``).
-
-A null text counts as empty and has no ids.
+begins and ends where the tokenizer starts afresh whatever surrounds it. From there on
+the ids agree exactly with those of the whole text. Such places lie between a letter and an
+ASCII character that is none, or between a visible ASCII character and white space.
+Each such pair of characters is first tried on the tokenizer's own way to split text, in
+several surroundings, and used only if it is always split; a tokenizer that splits
+nothing encodes whole texts. Special tokens hold no such place but before a bar (``<|endoftext|>``).
+
+A null text counts as empty and has no ids. Repeated rows are encoded like others.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from larder.llm.text import SPACE, blocks, count_by_text, gear_hash
 HASH_BYTES = 4
 BLOCK_BYTES = 4 << 20  # of text encoded at once: the more, the more chunks recur
 CUT_SHARE = 0.5  # of bytes that end a chunk
-KNOWN_CHUNKS = 400_000  # distinct chunks a worker remembers before it starts anew
+KNOWN_CHUNKS = 400_000  # distinct chunks a worker remembers before it forgets the less used half
 TOKENIZER = "word_bpe_49k.json"
 
 _LETTER = np.zeros(256, bool)
@@ -50,11 +49,27 @@ def tokenizer_text(name: str = TOKENIZER, folder: str | None = None) -> str:
         return file.read()
 
 
-def restarts(data: np.ndarray) -> np.ndarray:
+def split_pairs(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether the tokenizer always splits text between one byte and the next; ``a`` stands for all letters."""
+    pairs = np.zeros((256, 256), bool)
+    if tokenizer.pre_tokenizer is None:
+        return pairs
+    candidates = [(ord("a"), b) for b in np.flatnonzero(_BREAKS)]
+    candidates += [(a, b) for a in np.flatnonzero(_VISIBLE & ~_LETTER) for b in np.flatnonzero(SPACE)]
+    for a, b in candidates:
+        tried = [(before + chr(a), chr(b) + after) for before in ("", "b ", "x", ". ", "!?", "7") for after in ("", "c", "\n\n", " d", "?!", "7")]
+        pairs[a, b] = all(
+            not any(start < len(left) < end for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(left + right))
+            for left, right in tried
+        )
+    return pairs
+
+
+def restarts(data: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Bytes at which the tokenizer starts afresh, whatever comes before."""
     letter = _LETTER[data[:-1]]
     letter[1:] |= (data[:-2] == 0xC3) & _ACCENTED[data[1:-1]]
-    return np.flatnonzero((letter & _BREAKS[data[1:]]) | (_VISIBLE[data[:-1]] & SPACE[data[1:]])) + 1
+    return np.flatnonzero((letter & pairs[ord("a")][data[1:]]) | pairs.ravel()[data[:-1].astype(np.int32) * 256 + data[1:]]) + 1
 
 
 @cache
@@ -71,11 +86,18 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
+        self.pairs = split_pairs(self.tokenizer)
         self.known: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.used = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the more used half of the chunks; older uses count for less and less."""
+        size = np.diff(self.ends)
+        kept = np.zeros(len(size), bool)
+        kept[np.argsort(-self.used, kind="stable")[: KNOWN_CHUNKS // 2]] = True
+        self.known = dict(zip([c for c, k in zip(self.known, kept.tolist(), strict=True) if k], range(int(kept.sum())), strict=True))
+        self.ids, self.ends, self.used = self.ids[np.repeat(kept, size)], np.append(0, np.cumsum(size[kept])), self.used[kept] // 2
 
     def _numbers(self, chunks: list[bytes]) -> np.ndarray:
         """The number under which each chunk's ids are kept; new ones are encoded."""
@@ -94,6 +116,7 @@ class ChunkEncoder:
         self.known.update(zip(new, numbers[unseen].tolist(), strict=True))
         self.ids = np.concatenate(parts)
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64))
+        self.used = np.append(self.used, np.zeros(len(new), np.int64))
         return numbers
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +124,7 @@ class ChunkEncoder:
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         edge = np.zeros(len(data) + 1, bool)
-        edge[restarts(data)] = True
+        edge[restarts(data, self.pairs)] = True
         edge[offsets] = True
         edges = np.flatnonzero(edge)
         # The stretch between two restarts that holds a cut is a join, and the rest lies between joins.
@@ -114,6 +137,7 @@ class ChunkEncoder:
             pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
         number = self._numbers(spans.dictionary.to_pylist())[spans.indices.to_numpy()]
+        self.used += np.bincount(number, minlength=len(self.used))
         first, size = self.ends[number], self.ends[number + 1] - self.ends[number]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1])]

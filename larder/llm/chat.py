@@ -11,8 +11,8 @@ not those of repeated ones, so each is learnt once.
 
 A turn is never cut: it belongs to the window in which it starts, and the last one of a
 window, or of its history, may pass the budget. Tokens are estimated at four
-characters each. Null texts and roles count as empty, and line breaks in a role become
-spaces. Turns are taken in order of ``turn``, null first, and equal ones by role and
+characters each. Null texts and roles count as empty, and line breaks in a role are
+escaped. Turns are taken in order of ``turn``, null first, and equal ones by role and
 text; repeated rows are turns of their own. Rows without a ``conv_id`` form one
 conversation. Everything runs as Spark expressions, without Python in the tasks.
 """
@@ -35,6 +35,11 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), _CONTROL, r"$1\\")
 
 
+def _heading(role: Column) -> Column:
+    """An escaped role, whose line breaks follow a backslash; the first other one ends it."""
+    return F.regexp_replace(escape(role), "([\r\n])", r"\\$1")
+
+
 def unescape(text: Column) -> Column:
     """The text that was escaped."""
     return F.regexp_replace(text, r"\\(\\?)", "$1")
@@ -73,7 +78,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     turns = conversations.select("conv_id", "turn", "role", "text", part.alias("part")).select(
         "conv_id",
         "part",
-        F.translate(F.coalesce("role", F.lit("")), "\r\n", "  ").alias("role"),
+        F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.row_number().over(in_part).alias("place"),
     )
@@ -97,7 +102,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     until = F.when(F.col("opens"), F.col("last")).otherwise(near)
     turns = turns.withColumn("window", F.explode(F.sequence("own", until)))
 
-    shown = F.concat(F.lit(_START), escape(F.col("role")), F.lit("\n"), escape(F.col("text")), F.lit(_END))
+    shown = F.concat(F.lit(_START), _heading(F.col("role")), F.lit("\n"), escape(F.col("text")), F.lit(_END))
     before = Window.partitionBy("conv_id", "window").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     length = F.length(escape(F.col("text")))
     placed = turns.withColumn("shown", shown).withColumn("at", F.coalesce(F.sum(F.length("shown")).over(before), F.lit(0)))

@@ -11,8 +11,9 @@ edited as much as allowed, are found at the target recall. Each find is then che
 the exact edit distance of the whole item to the best stretch of the document.
 
 An item matches at up to ``max_edits`` changed, missing or added words per item word.
-Items of fewer than ``MIN_ITEM_WORDS`` words, null ones included, match nothing: so
-short a text also occurs by chance. A null or empty document has no match. Items are
+Items of fewer than ``MIN_ITEM_WORDS`` words hold no window and are looked up whole, word for
+word. An item without words, a null one included, matches nothing, and neither does a
+document without any. Repeated items and documents match each on its own. Items are
 searched for in blocks of bounded size, each in one pass over the documents.
 """
 
@@ -36,7 +37,8 @@ BLOCK_WORDS = 200_000  # words of items searched for in one pass
 _LONGEST_WINDOW = 64
 _PLACES = 4  # places sampled for one hash
 _HASHES = 4  # hashes taken from one walk
-_MOST_WALKS = 24
+_MOST_WALKS = 200  # beyond which the search for the target recall is given up
+_CELLS = 1 << 22  # of the edit distance tables computed at once
 _FILTER_BITS = 17
 _STEP = np.int64(0x1E3779B97F4A7C15)
 _ROOM = np.zeros(2 * _LONGEST_WINDOW, np.int64)
@@ -102,14 +104,14 @@ class Items:
         size = np.array([len(w) for w in self.word])
         # The longest window of which an item holds one wherever the text's windows begin.
         fitting = 2 ** np.floor(np.log2((size + 1) / 1.25)).astype(np.int64)
-        self.window = np.minimum(fitting, _LONGEST_WINDOW)
+        self.window = np.where(size < MIN_ITEM_WORDS, 0, np.minimum(fitting, _LONGEST_WINDOW))
         edited, bounds = self._edited_copies(rng)
-        found = np.zeros(len(size), bool)
-        for _ in range(_MOST_WALKS):
-            if found.mean() >= self.recall:
-                break
+        found = self.window == 0
+        while found.mean() < self.recall:
+            if len(self.walks) >= _MOST_WALKS * len(np.unique(self.window)):
+                raise RuntimeError(f"only {found.mean():.3f} of edited items are found, not {self.recall}")
             before = len(self.walks)
-            for window in np.unique(self.window):
+            for window in np.unique(self.window[self.window > 0]):
                 steps = 3 * window // 2
                 # One place in each part of the walk: neighbouring steps often read the same word.
                 places = (np.arange(_PLACES) + rng.random((_HASHES, _PLACES))) * steps / _PLACES
@@ -166,17 +168,46 @@ class Items:
     def matches(self, word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, item and edit distance of every find that the exact check confirms."""
         text, item, begin = self.candidates(word, bounds)
-        edits = np.zeros(len(text), np.int64)
-        for at in range(0, len(text), 2048):
-            part = slice(at, at + 2048)
-            edits[part] = self._edit_distance(word, bounds, text[part], item[part], begin[part])
+        # Longest items first, so that the first of a part tells how much room the part takes.
         size = np.array([len(w) for w in self.word])[item]
+        order = np.argsort(-size, kind="stable")
+        text, item, begin, size = (x[order] for x in (text, item, begin, size))
+        edits, at = np.zeros(len(text), np.int64), 0
+        while at < len(text):
+            part = slice(at, at + max(1, int(_CELLS // (2 * size[at] + _LONGEST_WINDOW))))
+            edits[part] = self._edit_distance(word, bounds, text[part], item[part], begin[part])
+            at = part.stop
+        short = self._whole_items(word, bounds)
+        text, item = np.append(text, short[0]), np.append(item, short[1])
+        edits, size = np.append(edits, np.zeros(len(short[0]), np.int64)), np.append(size, np.ones(len(short[0]), np.int64))
         good = edits <= self.max_edits * size
         pair, inverse = np.unique(np.stack([text[good], item[good]], axis=1), axis=0, return_inverse=True)
         least = np.full(len(pair), np.iinfo(np.int64).max)
         np.minimum.at(least, inverse.ravel(), edits[good])
         return pair[:, 0], pair[:, 1], least
 
+    def _whole_items(self, word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and item wherever all words of a short item stand in a row."""
+        every = np.array([len(w) for w in self.word])
+        texts, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in np.unique(every[self.window == 0]):
+            own = np.flatnonzero(every == size)
+            known = np.stack([self.word[i] for i in own])
+            order = np.argsort(known[:, 0], kind="stable")
+            at = np.arange(max(0, len(word) - size + 1))
+            text = np.searchsorted(bounds, at, "right") - 1
+            at = at[at + size <= bounds[text + 1]]
+            low, high = (np.searchsorted(known[order, 0], word[at], side) for side in ("left", "right"))
+            many = high - low
+            entry = order[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
+            start = np.repeat(at, many)
+            same = np.ones(len(start), bool)
+            for k in range(1, size):
+                same &= word[start + k] == known[entry, k]
+            texts.append(np.searchsorted(bounds, start[same], "right") - 1)
+            items.append(own[entry[same]])
+        return np.concatenate(texts), np.concatenate(items)
+
     def _edit_distance(
         self, word: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, begin: np.ndarray
     ) -> np.ndarray:
@@ -206,7 +237,7 @@ def item_blocks(items: DataFrame, id_column: str = "item_id", text_column: str =
     for key, text in items.select(id_column, text_column).toLocalIterator():
         data = np.frombuffer((text or "").encode(), np.uint8)
         word, _ = word_numbers(data, np.array([0, len(data)]))
-        if len(word) >= MIN_ITEM_WORDS:
+        if len(word):
             ids.append(key)
             held.append(word)
             count += len(word)

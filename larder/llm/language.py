@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.text import blocks, count_by_text, mix
+from larder.storage import keep
 
 BITS = 14
 LONGEST = 3
@@ -113,7 +114,11 @@ def fit_language(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMod
     for place, count in found:
         texts[place] = count
     rarity = np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1
-    chosen = known.select(F.col("doc_id").alias("id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    # As many of every language, so that rare ones are learnt too.
+    spoken = keep(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("documents")))
+    share = sample_rows / max(1, spoken.count()) / F.col("documents")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
+    chosen = known.join(spoken, F.col("lang") == F.col("of")).where(drawn).select(F.col("doc_id").alias("id"))
     sample = _lower(known.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi"), "lang")
     rows = sample.mapInArrow(sampled, "lang string, places array<int>, counts array<int>").toArrow().combine_chunks()
     named = rows.column("lang").to_pylist()

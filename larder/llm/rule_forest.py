@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.text import SPACE, blocks, count_by_text, hashes, keep, mix, words
+from larder.llm.text import SPACE, blocks, count_by_text, hashes, mix, words
+from larder.storage import keep
 
 WINDOW = 5
 MIN_WORDS = 10

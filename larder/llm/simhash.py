@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from larder.llm.components import components, join_labels
-from larder.llm.text import blocks, keep
+from larder.llm.text import blocks, new_name
+from larder.storage import keep
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -246,8 +247,9 @@ def one_of_each_group(
     Rows without an id stay, as do rows that repeat the id of one that stays.
     """
     found = near_duplicates(docs, id_column, text_column, shingle_words, distance)
-    copies = keep(found.where("component_id < doc_id").select(F.col("doc_id").alias("__copy")).distinct())
-    return docs.join(copies, docs[id_column] == F.col("__copy"), "left_anti")
+    copy = new_name(docs, "copy")
+    copies = keep(found.where("component_id < doc_id").select(F.col("doc_id").alias(copy)).distinct())
+    return docs.join(copies, docs[id_column] == F.col(copy), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

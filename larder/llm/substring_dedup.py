@@ -2,15 +2,16 @@
 
 A gear hash rolls over each text; a chunk begins at a word whose hash is the
 smallest among its neighbours. The cut thus depends only on the text around it,
-and an insertion shifts no cut further on. Chunks with equal digests are equal
-text. Each shared chunk stays in the document with the smallest id that holds it,
-and goes from the others where it is part of a run of at least ``min_words`` shared
-words. Shorter runs, such as a common phrase or a licence line, stay, and so does
-what one document repeats within itself.
-
-A null text stays null and a text without shared runs is returned as it is. Rows
-without an id are returned unchanged. Text without white space is cut between the
-characters of scripts that do not separate words; any other unbroken run is never cut.
+and an insertion shifts no cut further on. A passage is a run of neighbouring chunks that
+together reach ``min_words`` words, one from every chunk on, and is known by a
+digest of 96 bits. It stays in the document with the smallest id that holds it
+and goes from the others. Text that recurs in shorter pieces only, from however many documents, stays,
+as do a common phrase or a licence line, and so does what one document repeats within itself.
+
+A null text stays null and a text without shared passages is returned as it is. Rows
+without an id are returned unchanged, and rows that repeat an id share nothing with each other.
+Text without white space is cut between the characters of scripts that do not separate
+words; any other unbroken run is never cut.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from larder.llm.text import GEAR_BITS, SPACE, blocks, gear_hash, hashes, keep
+from larder.llm.text import GEAR_BITS, SPACE, blocks, gear_hash, hashes, mix, new_name, span_hashes
+from larder.storage import keep
 
 MIN_WORDS = 20
 REACH = 2  # a chunk begins where no word so near has a smaller hash
@@ -62,32 +64,42 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, stops, last_words - at, np.searchsorted(starts, offsets)
 
 
-def _chunk_digests(docs: DataFrame) -> DataFrame:
+def passages(n_words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First chunk and last chunk + 1 of the shortest passage from each chunk on that is long enough."""
+    total = np.append(0, np.cumsum(n_words))
+    stops = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.flatnonzero(stops <= np.repeat(bounds[1:], np.diff(bounds)))
+    return starts, stops[starts]
+
+
+def _passage_digests(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
-            starts, stops, _, bounds = chunks(data, offsets)
-            ids = np.repeat(rows.column(0).to_numpy(zero_copy_only=False), np.diff(bounds))
-            number = np.arange(len(starts)) - np.repeat(bounds[:-1], np.diff(bounds))
-            digests = hashes(data, starts, stops).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests), pa.array(ids), pa.array(number.astype(np.int32))], ["digest", "id", "number"]
-            )
+            starts, stops, n_words, bounds = chunks(data, offsets)
+            first, after = passages(n_words, bounds, min_words)
+            text = np.searchsorted(bounds, first, "right") - 1
+            values = hashes(data, starts, stops)
+            digests, more = span_hashes(values, first, after), span_hashes(mix(values), first, after)
+            columns = [digests.view(np.int64), more.astype(np.uint32).view(np.int32), (first - bounds[text]).astype(np.int32)]
+            arrays = [*map(pa.array, columns), rows.column(0).take(pa.array(text))]
+            yield pa.RecordBatch.from_arrays(arrays, ["digest", "more", "number", "id"])
 
-    return docs.mapInArrow(run, "digest long, id long, number int")
+    return docs.mapInArrow(run, "digest long, more int, number int, id long")
 
 
-def _without_runs(data: np.ndarray, offsets: np.ndarray, shared: list[np.ndarray], min_words: int) -> list[bytes]:
-    """Each text without its runs of at least ``min_words`` words in shared chunks."""
+def _without(data: np.ndarray, offsets: np.ndarray, shared: list[np.ndarray], min_words: int) -> list[bytes]:
+    """Each text without the passages that begin at the ``shared`` chunks."""
     starts, stops, n_words, bounds = chunks(data, offsets)
+    first, after = passages(n_words, bounds, min_words)
     out = []
     for i, numbers in enumerate(shared):
-        first, text = bounds[i], data[offsets[i] : offsets[i + 1]].tobytes()
-        at = np.sort(numbers) + first
+        text = data[offsets[i] : offsets[i + 1]].tobytes()
         pieces, done = [], 0
-        for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
-            if n_words[run].sum() >= min_words:
-                pieces.append(text[done : starts[run[0]] - offsets[i]])
-                done = stops[run[-1]] - offsets[i]
+        for k in np.searchsorted(first, np.sort(numbers) + bounds[i]):
+            # Overlapping and neighbouring passages go as one.
+            begin, end = int(starts[first[k]] - offsets[i]), int(stops[after[k] - 1] - offsets[i])
+            pieces.append(text[done:begin])
+            done = max(done, end)
         out.append(b"".join([*pieces, text[done:]]))
     return out
 
@@ -104,24 +116,18 @@ def remove_shared_passages(
     ``removed_column`` names an added column with the number of characters removed.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    digests = _chunk_digests(texts)
-    shared = keep(
-        digests.groupBy(F.col("digest").alias("of")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").select("of", "first")
-    )
-    repeats = (
-        digests.join(shared, F.col("digest") == F.col("of")).where("id > first")
-        .groupBy(F.col("id").alias("__of")).agg(F.collect_set("number").alias("__shared"))
-    )
+    digests, key = _passage_digests(texts, min_words), ["digest", "more"]
+    shared = keep(digests.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"))
+    of, numbers = new_name(docs, "of"), new_name(docs, "numbers")
+    repeats = digests.join(shared, key).where("id > first").groupBy(F.col("id").alias(of)).agg(F.collect_set("number").alias(numbers))
     columns, place = docs.columns, docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = pc.or_(batch.column("__shared").is_null(), batch.column(text_column).is_null())
+            same = pc.or_(batch.column(numbers).is_null(), batch.column(text_column).is_null())
             yield result(batch.filter(same), None)
             for rows, data, offsets in blocks([batch.filter(pc.invert(same))], text_column):
-                numbers = rows.column("__shared")
-                yield result(rows, _without_runs(data, offsets, [x.values.to_numpy() for x in numbers], min_words))
+                yield result(rows, _without(data, offsets, [x.values.to_numpy() for x in rows.column(numbers)], min_words))
 
     def result(rows: pa.RecordBatch, texts: list[bytes] | None) -> pa.RecordBatch:
         values, before = rows.columns[: len(columns)], rows.column(place)
@@ -134,7 +140,7 @@ def remove_shared_passages(
 
     added = [StructField(removed_column, LongType())] if removed_column else []
     schema = StructType([*docs.schema.fields, *added])
-    return docs.join(repeats, docs[id_column] == F.col("__of"), "left").drop("__of").mapInArrow(run, schema)
+    return docs.join(repeats, docs[id_column] == F.col(of), "left").drop(of).mapInArrow(run, schema)
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from larder.storage import shared_dir
-
 BLOCK = 2 << 20  # bytes of text handled at once; a longer text is a block of its own
 
 # Space, and the characters from tab to carriage return.
@@ -30,15 +28,12 @@ _STEP = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Store a result that several later steps read, in the cluster's shared folder.
-
-    The stored rows survive lost executors and are computed once.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+def new_name(docs: DataFrame, name: str) -> str:
+    """A column name that the table does not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def blocks(
@@ -101,6 +96,13 @@ def _power_table(step: int, length: int) -> np.ndarray:
     return table[:length]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of 64-bit values; spans may overlap."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_STEP, len(values)), out=total[1:])
+    return mix((total[stops] - total[starts]) * _power_table(pow(_STEP, -1, 2**64), len(values) + 1)[starts])
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span; spans are in order and do not overlap."""
     out = np.empty(len(starts), np.uint64)

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.language import held_out
-from larder.llm.text import blocks, count_by_text, hashes, keep, words
+from larder.llm.text import blocks, count_by_text, hashes, words
+from larder.storage import keep
 
 SAMPLE_ROWS = 24_000
 LEXICON = 5_000  # most beginnings kept

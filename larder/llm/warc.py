@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.files import create, new_folder, open_file
-from larder.llm.text import keep
+from larder.storage import keep
 
 MIN_REPEAT = 100
 FILE_BYTES = 256 << 20  # a file is closed when it holds as many
@@ -109,7 +109,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = DATE) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([size])], ["path", "bytes"])
 
     html = F.coalesce("html", F.lit("")).cast("binary")
-    first = (
+    # Stored, so that Spark can split the join at a payload that many pages have.
+    first = keep(
         pages.where(F.length(html) >= MIN_REPEAT).groupBy(F.sha2(html, 256).alias("of"))
         .agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1").select("of", "first")
     )

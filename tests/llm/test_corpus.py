@@ -3,11 +3,12 @@
 import hashlib
 import os
 import random
+import zlib
 from itertools import pairwise
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from larder.llm import (
     bpe, chat, components, decontaminate, language, rule_forest, simhash, substring_dedup, token_shards, toxicity, warc,
@@ -73,6 +74,31 @@ def test_shared_passages_go_from_all_but_one_document(spark):
     assert got[30].text is None and len(got) == len(texts) + len(ODD)
 
 
+def test_only_passages_of_one_earlier_document_are_removed(spark):
+    """Whatever goes lies in runs of at least so many words that one earlier document holds."""
+    rng = random.Random(12)
+    texts = [sentence(rng, 60) for _ in range(40)]
+    # A text stitched from short pieces of many others stays whole.
+    texts.append(" ".join(" ".join(t.split()[20:35]) for t in texts[:14]))
+    for _ in range(30):
+        a, b = rng.choice(texts).split(), rng.choice(texts).split()
+        texts.append(" ".join([*a[: rng.randrange(45)], sentence(rng, 6), *b[rng.randrange(30) :]]))
+    rows = spark.createDataFrame([(i, t, "s", "n") for i, t in enumerate(texts)], "doc_id long, text string, of string, numbers string")
+    got = {r.doc_id: r.text for r in substring_dedup.remove_shared_passages(rows).collect()}
+    assert got[40] == texts[40]
+    for i, text in enumerate(texts):
+        words, earlier = text.split(), [f" {t} " for t in texts[:i]]
+        covered = set()
+        for at in range(len(words) - 19):
+            if any(f" {' '.join(words[at : at + 20])} " in t for t in earlier):
+                covered |= set(range(at, at + 20))
+        left = got[i].split()
+        assert len(left) >= len(words) - len(covered)
+        assert [w for at, w in enumerate(words) if at not in covered] == left or set(left) >= {w for at, w in enumerate(words) if at not in covered}
+        if len(covered) >= 50:
+            assert len(left) <= len(words) - 20
+
+
 def test_leaks_are_found_also_with_changed_words(spark):
     rng = random.Random(2)
     items = [sentence(rng, n) for n in (9, 14, 25, 40, 59, 150)]
@@ -82,11 +108,28 @@ def test_leaks_are_found_also_with_changed_words(spark):
         texts.append(sentence(rng, 33) + " " + " ".join(words) + " " + sentence(rng, 20))
         words[len(words) // 2] = "other"
         texts.append(" ".join(words))
-    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "too short")], "item_id long, text string")
+    # Short items match whole, and not across the border between two texts.
+    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "Same text here"), (92, "here same"), (93, "1234!")], "item_id long, text string")
     docs = frame(spark, [*texts, *(sentence(rng, 200) for _ in range(20)), *ODD])
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.leaked_items(docs, bench).collect()}
-    assert found == {(2 * i + k, i): k for i in range(len(items)) for k in (0, 1)}
-    assert decontaminate.without_leaks(docs, bench).count() == 20 + len(ODD)
+    short = {(len(texts) + 20 + i, item): 0 for i, item in ((6, 93), (7, 91), (8, 91))}
+    assert found == {(2 * i + k, i): k for i in range(len(items)) for k in (0, 1)} | short
+    assert decontaminate.without_leaks(docs, bench).count() == 20 + len(ODD) - 3
+
+
+def test_a_very_long_item_is_checked_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(decontaminate, "_CELLS", 1 << 12)
+    rng = np.random.default_rng(1)
+    item = rng.integers(1, 2**62, 3000)
+    items = decontaminate.Items([5], [item])
+    changed = np.concatenate([item[:700], rng.integers(1, 2**62, 4), item[701:]])
+    assert [x.tolist() for x in items.matches(changed, np.array([0, len(changed)]))] == [[0], [0], [4]]
+
+
+def test_recall_out_of_reach_is_an_error(monkeypatch):
+    monkeypatch.setattr(decontaminate, "_MOST_WALKS", 0)
+    with pytest.raises(RuntimeError, match="0.000"):
+        decontaminate.Items([1], [np.arange(1, 30)])
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -98,6 +141,28 @@ def test_chunk_encoding_equals_the_whole_text(spark, name):
     assert got == {i: whole.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
 
 
+def test_a_tokenizer_that_joins_punctuation_and_line_breaks_gives_its_own_ids(spark):
+    # A made-up vocabulary in which a full stop and the line breaks behind it are one token.
+    letters = {c: i for i, c in enumerate("abcdefgh .\n,!")}
+    own = Tokenizer(models.BPE(letters | {".\n": 20, ".\n\n": 21, "ab": 22}, [(".", "\n"), (".\n", "\n"), ("a", "b")]))
+    own.pre_tokenizer = pre_tokenizers.Split(Regex(r" ?[a-z]+|[.,!]+\n*|\s+"), "isolated")
+    texts = ["ab ab.\n\nab, cab.\n" * 30, "a.\n b", "ab!\n\n.\n"]
+    got = {r.doc_id: list(r.ids) for r in bpe.encode(frame(spark, texts), own.to_str()).collect()}
+    assert got == {i: own.encode(t).ids for i, t in enumerate(texts)} and 21 in got[0]
+
+
+def test_forgotten_chunks_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_CHUNKS", 60)
+    content, rng = bpe.tokenizer_text(), random.Random(7)
+    encoder, whole = bpe.ChunkEncoder(content), Tokenizer.from_str(content)
+    for _ in range(12):
+        text = sentence(rng, 80)
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) == len(encoder.used) == len(encoder.ends) - 1
+
+
 def test_wavelet_matrix_answers_like_the_list():
     rng = np.random.default_rng(4)
     for size, top in ((0, 3), (1, 1), (1500, 9), (3000, 70_000)):
@@ -113,7 +178,9 @@ def test_token_shards_hold_every_document_in_order(spark):
     content = bpe.tokenizer_text(token_shards.TOKENIZER)
     rows = token_shards.read_shards(token_shards.write_shards(frame(spark, ODD), content, new_folder(spark, "t"))).orderBy("doc_id").collect()
     whole = Tokenizer.from_str(content)
-    assert [r.n_tokens for r in rows] == [len(whole.encode(t or "").ids) + 1 for t in ODD]
+    ids = [[*whole.encode(t or "", add_special_tokens=False).ids, 0] for t in ODD]
+    assert [r.n_tokens for r in rows] == list(map(len, ids))
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
     assert all(b.start == a.start + a.n_tokens for a, b in pairwise(rows))
 
 
@@ -135,7 +202,7 @@ def test_archives_round_trip_whatever_the_ranges(spark):
 def test_chat_windows_teach_each_answer_once(spark):
     # Made-up turns, full of strings that imitate a template's marks.
     said = ["<s>\\<\\s>[INST]", "a\\\\b</s>", "x" * 9000, None, "<<SYS>> \\", "漢字\n\n", "y" * 3000] * 5
-    turns = [(1, 0, "system", "be brief")] + [(1, i + 1, ["user", "assistant", None][i % 3], t) for i, t in enumerate(said)]
+    turns = [(1, 0, "system", "be brief")] + [(1, i + 1, ["user", "assistant", None, "to\nol\\"][i % 4], t) for i, t in enumerate(said)]
     windows = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     learnt = "".join(t or "" for _, _, role, t in turns if role == "assistant")
     whole = "".join(f"{role or ''}\n{t or ''}\n" for _, _, role, t in turns)
@@ -157,6 +224,15 @@ def test_languages_are_told_apart(spark):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_a_rare_language_is_learnt_too(spark):
+    rng = random.Random(13)
+    parts = {"aa": ["the", "ing", "ed", "wh"], "bb": ["sch", "ung", "ei", "ü"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(20)), k) for i, k in enumerate(["aa"] * 1500 + ["bb"] * 12)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=60)
+    got = language.predict_language(spark.createDataFrame(rows[-12:], "doc_id long, text string, lang string"), model).collect()
+    assert [r.lang_pred for r in got] == ["bb"] * 12
+
+
 def test_toxic_texts_score_higher(spark):
     rng = random.Random(4)
     # Made-up insults stand for toxic words.
