@@ -3,7 +3,7 @@
 ``run(spark, data_dir)`` applies ``STAGES`` to the ``documents`` table. Every stage works
 on all documents that the one before kept, and stores its result in the cluster's shared
 folder, so a lost executor costs no finished stage. All stages but the last return the
-columns of ``documents``; the last one returns the ids and digests of what is left.
+columns of ``documents``; the last one returns the token ids of what is left, which decode to its text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import bpe, decontaminate, rule_forest, simhash, substring_dedup
 from larder.llm.files import new_folder
-from larder.llm.text import keep
+from larder.storage import keep
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
