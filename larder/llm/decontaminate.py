@@ -38,7 +38,7 @@ _LONGEST_WINDOW = 64
 _PLACES = 4  # places sampled for one hash
 _HASHES = 4  # hashes taken from one walk
 _MOST_WALKS = 200  # beyond which the search for the target recall is given up
-_CELLS = 1 << 22  # of the edit distance tables computed at once
+_CELLS = 1 << 18  # of the edit distance tables computed at once
 _FILTER_BITS = 17
 _STEP = np.int64(0x1E3779B97F4A7C15)
 _ROOM = np.zeros(2 * _LONGEST_WINDOW, np.int64)
