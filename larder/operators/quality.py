@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,6 +233,23 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], tag: str) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def observe_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Observation]:
+    """The same rows, which count the rules' results as they are written.
+
+    ``observed_metrics`` gives the counts once an action has run over the returned frame.
+    """
+    observation, flags = Observation(), {f"_p{i}": r.passes() for i, r in enumerate(rules)}
+    counts = [F.count_if(F.col(c)).alias(c) for c in flags]
+    return df.withColumns(flags).observe(observation, F.count(F.lit(1)).alias("rows"), *counts).select(*df.columns), observation
+
+
+def observed_metrics(spark: SparkSession, observation: Observation, rules: Sequence[Rule], tag: str) -> DataFrame:
+    """``rule_metrics`` from what was observed during a write."""
+    counts = observation.get
+    rows = [(tag, r.name, counts[f"_p{i}"], counts["rows"] - counts[f"_p{i}"]) for i, r in enumerate(rules)]
+    return spark.createDataFrame(rows, "tag STRING, rule STRING, passed BIGINT, failed BIGINT")
+
+
 def rule_report(df: DataFrame, rules: Sequence[Rule], tag: str) -> DataFrame:
     """Result of rules on rows and on whole columns: ``tag, rule, level, failed, passed``.
 

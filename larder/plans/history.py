@@ -20,7 +20,7 @@ from larder.plans import basket
 from larder.plans.basket import typed_lines_of, typed_orders_of
 from larder.plans.corrections import fold_orders, order_candidates
 from larder.sources.raw import read_raw
-from larder.storage import input_key, job_dir, keep
+from larder.storage import input_key, job_dir, keep, replace_dates
 
 ALWAYS, FOREVER = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
 
@@ -90,19 +90,7 @@ def feature_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = order_versions(read_raw(spark, data_dir, "shop_orders"), feed)
     features = feature_versions(versions, typed_lines_of(spark, data_dir), read_raw(spark, data_dir, "products"))
     days = feed.select(utc_date("arrival_time").alias("as_of")).distinct()
-    return add_profiles(daily_profiles(features, days), job_dir(spark, "feature_stats", input_key(data_dir)))
-
-
-def add_profiles(profiles: DataFrame, path: str) -> DataFrame:
-    """Store profiles by date: theirs replace earlier ones of the same date, other dates stay.
-
-    Returns the whole history.
-    """
-    writer = profiles.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("as_of").parquet(path)
-    history = profiles.sparkSession.read.schema(profiles.schema).parquet(path)
-    # A later run may replace the files, so the rows are kept apart from them.
-    return keep(history.select(*profiles.columns))
+    return replace_dates(daily_profiles(features, days), job_dir(spark, "feature_stats", input_key(data_dir)), "as_of")
 
 
 # The same result restated as DuckDB SQL, for tests ------------------------------------------------

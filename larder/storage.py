@@ -61,3 +61,15 @@ def keep(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def replace_dates(rows: DataFrame, path: str, date: str) -> DataFrame:
+    """Store rows by date: they replace earlier ones of the same date, and other dates stay.
+
+    Returns all stored rows.
+    """
+    writer = rows.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(date).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # A later run may replace the files, so the rows are kept apart from them.
+    return keep(stored.select(*rows.columns))

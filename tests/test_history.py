@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from larder.functions import utc_date
 from larder.operators import features as feat
 from larder.operators.profile import column_profile
-from larder.plans import corrections, history
+from larder.plans import activity, corrections, history
 from larder.sources.raw import read_raw
+from larder.storage import replace_dates
 
 ORDERS = "user_id BIGINT, order_number INT, days_since_prior_order INT, lines BIGINT, reorders BIGINT"
 
@@ -45,7 +46,25 @@ def test_history_keeps_other_dates_and_one_profile_for_a_repeated_one(spark, scr
         return spark.createDataFrame([(dt.date(2026, 3, day), "x", mean)], "as_of DATE, column_name STRING, mean DOUBLE")
 
     path = f"{scratch_dir}/history"
-    history.add_profiles(profile(1, 1.0), path)
-    history.add_profiles(profile(2, 2.0), path)
-    stored = history.add_profiles(profile(2, 5.0), path)
+    replace_dates(profile(1, 1.0), path, "as_of")
+    replace_dates(profile(2, 2.0), path, "as_of")
+    stored = replace_dates(profile(2, 5.0), path, "as_of")
     assert sorted((r.as_of.day, r.mean) for r in stored.collect()) == [(1, 1.0), (2, 5.0)]
+
+
+def test_weeks_merged_from_days_match_one_pass_over_their_events(spark, sf001):
+    events = activity.feed_events(spark, sf001, "event_time", "user_id", *activity.FIELDS.values()).withColumn("day", utc_date("event_time")).cache()
+    got = {r.as_of: r for r in activity.rolling_week_activity(spark, sf001).collect()}
+    assert set(got) == {r.day for r in events.select("day").distinct().collect()}
+    for day in (min(got), min(got) + dt.timedelta(days=9), max(got)):
+        for suffix, last in (("", day), ("_before", day - dt.timedelta(days=7))):
+            week = events.where((F.col("day") <= F.lit(last)) & (F.col("day") > F.lit(last - dt.timedelta(days=7))))
+            users = week.select("user_id").dropna().distinct().count()
+            assert abs(got[day]["users" + suffix] - users) <= max(2, 0.05 * users)
+            for name, column in activity.FIELDS.items():
+                values = sorted(r[0] for r in activity.read_ints(week, [column]).select(column).dropna().collect())
+                median = got[day][f"{name}_median{suffix}"]
+                assert (median is None) == (not values)
+                if values:
+                    assert sum(v <= median for v in values) >= 0.47 * len(values)
+                    assert sum(v >= median for v in values) >= 0.47 * len(values)

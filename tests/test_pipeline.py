@@ -5,7 +5,7 @@ import datetime as dt
 import os
 
 
-from larder.plans import audit, pipeline
+from larder.plans import audit, pipeline, quality
 from larder.sources.raw import RAW_SCHEMAS
 from larder.sources.tables import read_table
 from tests import fixtures
@@ -124,3 +124,10 @@ def test_summary_job_stores_its_snapshot(spark, tmp_path):
     stored = read_table(spark, pipeline.pipeline_root(spark, small), pipeline.FEATURES, "user_features_summary_stats")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, returned.collect()))
     assert stored.count() == 5
+
+
+def test_rules_are_counted_while_the_tables_are_written(spark, sf0001, tmp_path):
+    root = str(tmp_path / "run")
+    pipeline.run_ingest_bronze(spark, sf0001, root)
+    counted = read_table(spark, root, pipeline.SILVER, "rule_metrics")
+    assert counted.exceptAll(quality.rule_metrics(spark, sf0001)).isEmpty() and counted.count() == quality.rule_metrics(spark, sf0001).count()
