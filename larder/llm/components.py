@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     of a node to its smallest one, first the larger neighbours, then the rest
     (the star steps of Kiveris et al., 2014), which takes few rounds even on long
     chains. No node's neighbours are gathered in one place: a minimum per node is
-    aggregated in parts, stored and joined back: Spark splits such a join for busy nodes.
+    aggregated in parts and joined back. A busy node's links, two numbers each, meet in one task there.
     Links with a null end, or from a node to itself, connect nothing.
     """
     edges = keep(
@@ -39,13 +39,13 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = keep(both.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("low")))
+        lowest = both.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("low"))
         larger = (
             both.where("v > u").join(lowest, F.col("u") == F.col("at"))
             .select(F.col("v").alias("u"), F.least("low", "at").alias("v")).distinct()
         )
         larger = keep(larger)
-        lowest = keep(larger.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("low")))
+        lowest = larger.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("low"))
         joined = larger.join(lowest, F.col("u") == F.col("at"))
         edges = keep(
             joined.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
