@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,13 +64,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def replace_dates(rows: DataFrame, path: str, date: str) -> DataFrame:
+def write_dates(rows: DataFrame, path: str, date: str) -> None:
     """Store rows by date: they replace earlier ones of the same date, and other dates stay.
 
-    Returns all stored rows.
+    A date with few rows is one file; one with many is split.
     """
-    writer = rows.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(date).parquet(path)
+    rows.hint("rebalance", F.col(date)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(path)
+
+
+def replace_dates(rows: DataFrame, path: str, date: str) -> DataFrame:
+    """Store rows with ``write_dates`` and return all stored rows."""
+    write_dates(rows, path, date)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     # A later run may replace the files, so the rows are kept apart from them.
     return keep(stored.select(*rows.columns))
