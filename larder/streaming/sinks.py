@@ -106,7 +106,10 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def compact_if_due(spark: SparkSession, path: str, keys: Sequence[str], every: int = COMPACT_EVERY) -> int | None:
-    """Compact when ``every`` or more batches were stored since the newest snapshot."""
+    """Compact when ``every`` or more batches were stored since the newest snapshot.
+
+    For the job that looks after the stream's state: readers never start this.
+    """
     snap = _latest_snapshot(spark, path)
     pending = [b for b in batch_ids(spark, path) if snap is None or b > snap]
     if len(pending) >= every:
