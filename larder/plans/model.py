@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +68,19 @@ def fit_reorder_model(training: DataFrame, features: list[str] = MODEL_FEATURES)
     return Pipeline(stages=[assembler, lr]).fit(training)
 
 
-def fit_and_score(rows: DataFrame, features: list[str], root: str, score: str, learns_from: str = "true") -> DataFrame:
-    """Fit on the labelled ``rows`` that a condition picks, store the model, and store all rows with their ``score``.
+def score(model: PipelineModel, rows: DataFrame, name: str = "p_reorder") -> DataFrame:
+    """Rows with the probability that the fitted model gives them.
+
+    The model's formula is written out in columns. Its own ``transform`` sends tasks the
+    training summary, and with it the session, which Spark cannot serialize once it observed any metrics.
+    """
+    assembler, lr = model.stages
+    terms = [F.col(c).cast("double") * F.lit(float(w)) for c, w in zip(assembler.getInputCols(), lr.coefficients, strict=True)]
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(float(lr.intercept))))))
+
+
+def fit_and_score(rows: DataFrame, features: list[str], root: str, scores: str, learns_from: str = "true") -> DataFrame:
+    """Fit on the labelled ``rows`` that a condition picks, store the model, and store all rows with their ``scores``.
 
     Without any such row there is no model and no row.
     """
@@ -78,11 +88,9 @@ def fit_and_score(rows: DataFrame, features: list[str], root: str, score: str, l
     try:
         training = labelled.where("label is not null").where(learns_from)
         if training.isEmpty():
-            return rows.limit(0).withColumn(score, F.lit(0.0))
+            return rows.limit(0).withColumn(scores, F.lit(0.0))
         model = fit_reorder_model(training, features)
-        scored = model.transform(labelled).select(
-            *[F.col(c).cast(t).alias(c) for c, t in rows.dtypes], vector_to_array("probability")[1].alias(score)
-        )
+        scored = score(model, labelled, scores).select(*[F.col(c).cast(t).alias(c) for c, t in rows.dtypes], scores)
         # The model lies beside the scores under the same version number.
         stored = versioned.write_next(scored, f"{root}/scores")
         version = versioned.complete_versions(rows.sparkSession, f"{root}/scores")[-1]
