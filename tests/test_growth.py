@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from larder.plans import basket
+from larder.plans import basket, quality
 
 
-@pytest.mark.parametrize("job", [basket.silver_lines])
+@pytest.mark.parametrize("job", [basket.silver_lines, quality.silver_lines_clean])
 def test_lines_reach_their_orders_without_product_names(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     joins = re.findall(r"(\w+Join\w*) \[(\w+)#", plan)
