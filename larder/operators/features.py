@@ -14,9 +14,11 @@ one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,6 +197,52 @@ def cohort_filter(df: DataFrame, cohort: Iterable | DataFrame, key: str = USER)
     return df.where(F.col(key).isin(ids))
 
 
+def map_groups(
+    batches: Iterable[pd.DataFrame], keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+    null_flags: Mapping[str, str],
+) -> Iterator[pd.DataFrame]:
+    """Run ``fn`` on each group of rows sorted by key, which may span batches; results of like types are put together.
+
+    Whole numbers come without NULLs, and ``null_flags`` names the column that says where they
+    were. So a NULL in one group does not turn the numbers of others into floats.
+    """
+    held: list[pd.DataFrame] = []  # parts of the group that the next batch may continue
+    last = None
+    key_columns = [*keys, *[null_flags[k] for k in keys if k in null_flags]]
+    for batch in batches:
+        if batch.empty:
+            continue
+        changed = np.zeros(len(batch), dtype=bool)
+        ends = []
+        for name in key_columns:
+            column, before = batch[name], batch[name].shift()
+            changed |= ((column != before) & ~(column.isna() & before.isna())).to_numpy(dtype=bool)
+            ends.append((column.iloc[0], column.iloc[-1]))
+        first = [None if pd.isna(value) else value for value, _ in ends]
+        changed[0] = last is not None and first != last
+        last = [None if pd.isna(value) else value for _, value in ends]
+        flags = batch[list(null_flags.values())]
+        missing = {c: flags[f].to_numpy(dtype=bool) for c, f in null_flags.items() if flags[f].any()}
+        rows = batch.drop(columns=list(null_flags.values()))
+        results, at = [], 0
+        for start in [*np.flatnonzero(changed).tolist(), len(rows)]:
+            part = rows.iloc[at:start].reset_index(drop=True)
+            for name, nulls in missing.items():
+                if nulls[at:start].any():
+                    part[name] = part[name].astype(object if part[name].dtype == bool else float).mask(nulls[at:start], None)
+            if at < start:
+                held.append(part)
+            if start < len(rows):
+                results.append(fn(held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)))
+                held = []
+            at = start
+        filled = (r for r in results if len(r))
+        for _, alike in groupby(filled, key=lambda r: [*r.columns, *r.dtypes]):
+            yield pd.concat(list(alike), ignore_index=True)
+    if held:
+        yield fn(pd.concat(held, ignore_index=True))
+
+
 def grouped_feature(
     df: DataFrame,
     key: str | Sequence[str],
@@ -213,9 +261,18 @@ def grouped_feature(
     keys = [key] if isinstance(key, str) else list(key)
     needed = keys + [c for c in columns if c not in keys]
     ship_code(fn)
+    ship_code(map_groups)
     # An explicit partition count keeps adaptive execution from merging the
     # (often small) input into a few tasks: the Python work is the costly part,
-    # so it should spread over all cores. Hash partitioning on the key already
-    # satisfies the grouping, so this adds no shuffle.
+    # so it should spread over all cores.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.select(*needed).repartition(parts, *keys).groupBy(*keys).applyInPandas(fn, schema)
+    whole = {c: f"{c} is null" for c, t in df.select(*needed).dtypes if t in ("tinyint", "smallint", "int", "bigint", "boolean")}
+    sorted_rows = df.select(*needed).repartition(parts, *keys).sortWithinPartitions(*keys).select(
+        *[F.coalesce(c, F.lit(0).cast(df.schema[c].dataType)).alias(c) if c in whole else c for c in needed],
+        *[F.col(c).isNull().alias(flag) for c, flag in whole.items()],
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map_groups(batches, keys, fn, whole)
+
+    return sorted_rows.mapInPandas(run, schema)

@@ -48,8 +48,8 @@ def best_phases(gaps: list[int], phase_cost: int = PHASE_COST) -> list[int]:
 
 def rhythm_phases(orders: pd.DataFrame) -> pd.DataFrame:
     """One user's orders with their gaps -> one row per phase."""
-    orders = orders.sort_values("order_number")
-    numbers, gaps = orders["order_number"].tolist(), [int(g) for g in orders["days_since_prior_order"]]
+    placed = sorted(zip(orders["order_number"].tolist(), orders["days_since_prior_order"].tolist(), strict=True))
+    numbers, gaps = [n for n, _ in placed], [int(g) for _, g in placed]
     starts = best_phases(gaps)
     rows = [
         (orders["user_id"].iloc[0], phase, numbers[a], numbers[b - 1], b - a, sum(gaps[a:b]) / (b - a))
