@@ -126,14 +126,17 @@ def reorder_model_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bought_before(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product that each user bought in the given orders, how often and when."""
+    """Every product that each user bought in the given orders, how often and when.
+
+    Lines move twice: to their orders, where repeated ones go, and then, without order ids, to
+    their users. The result stays partitioned by user.
+    """
     users = order_lines_summary(orders, lines, products).groupBy("user_id").agg(
         F.count("*").alias("user_orders"), F.max("order_number").alias("newest"), F.avg("lines").alias("mean_lines")
     )
     known = lines.join(products.select("product_id"), "product_id", "left_semi").select("order_id", "product_id")
-    # One shuffle serves both levels.
-    bought = known.join(orders, "order_id").repartition("user_id", "product_id").groupBy("user_id", "product_id", "order_id")
-    per_product = bought.agg(F.max("order_number").alias("order_number")).groupBy("user_id", "product_id").agg(
+    bought = known.join(orders.hint("shuffle_hash"), "order_id").groupBy("order_id", "user_id", "product_id").agg(F.max("order_number").alias("order_number"))
+    per_product = bought.drop("order_id").repartition("user_id").groupBy("user_id", "product_id").agg(
         F.count("*").alias("orders_with"), F.min("order_number").alias("first_order"), F.max("order_number").alias("last_order")
     )
     return per_product.join(users, "user_id")
@@ -151,12 +154,12 @@ def next_basket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         typed_orders_of(spark, data_dir).where("eval_set in ('train', 'test') and user_id is not null")
         .select("order_id", "user_id", "eval_set").distinct()
     )
-    bought = read_raw(spark, data_dir, "lines_train").select("order_id", "product_id").distinct().withColumn("bought", F.lit(1))
-    rows = (
-        candidates.join(targets, "user_id").join(bought, ["order_id", "product_id"], "left")
-        .withColumn("label", F.when(F.col("eval_set") == "train", F.coalesce("bought", F.lit(0))))
-        .withColumns({name: F.expr(text) for name, text in BASKET_INPUTS.items()})
+    # An order brings its whole basket to its user, so the many candidates stay where they are.
+    baskets = read_raw(spark, data_dir, "lines_train").groupBy("order_id").agg(F.collect_set("product_id").alias("basket"))
+    label = F.when(F.col("eval_set") == "train", F.coalesce(F.array_contains("basket", F.col("product_id")), F.lit(False)).cast("int"))
+    rows = candidates.join(targets.join(baskets, "order_id", "left"), "user_id").select(
+        "order_id", "product_id", "user_id", label.alias("label"), *[F.expr(text).alias(name) for name, text in BASKET_INPUTS.items()]
     )
     root = job_dir(spark, "basket_models", input_key(data_dir))
-    scored = fit_and_score(rows.drop("bought"), list(BASKET_INPUTS), root, "p_in_basket", f"user_id % {HELD_OUT} <> 0")
+    scored = fit_and_score(rows, list(BASKET_INPUTS), root, "p_in_basket", f"user_id % {HELD_OUT} <> 0")
     return scored.select("order_id", "product_id", "user_id", "label", "p_in_basket")

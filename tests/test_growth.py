@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from larder.plans import basket, quality
+from larder.plans import basket, model, quality
+from larder.sources.raw import read_raw
 
 
 @pytest.mark.parametrize("job", [basket.silver_lines, quality.silver_lines_clean])
@@ -14,3 +15,11 @@ def test_lines_reach_their_orders_without_product_names(spark, sf0001, job):
     # The plan prints the outermost join first.
     assert [key for _, key in joins] == ["product_id", "order_id"]
     assert joins[-1][0] == "ShuffledHashJoin"
+
+
+@pytest.mark.parametrize("history", [model.bought_before])
+def test_purchases_are_partitioned_by_user_alone(spark, sf0001, history):
+    found = history(basket.typed_orders_of(spark, sf0001), basket.typed_lines_of(spark, sf0001), read_raw(spark, sf0001, "products"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Joins on the user then leave the many purchases where they are.
+    assert re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION_BY_COL", plan) == re.findall(r"hashpartitioning\((user_id#\d+L), \d+\), REPARTITION_BY_COL", plan) != []
