@@ -75,24 +75,27 @@ def purchase_history(orders: DataFrame, lines: DataFrame, products: DataFrame) -
         F.coalesce(F.sum("gap").over(later), F.lit(0)).alias("later_days"),
         F.sum("prior").over(newest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("prior_from_here"),
     )
-    prior = known.where("eval_set = 'prior'").select("order_id", "user_id", "order_number").join(placed, ["user_id", "order_number"])
+    facts = F.struct("later_orders", "later_days", "prior_from_here")
+    by_number = placed.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("order_number", facts))).alias("placed"))
+    prior = known.where("eval_set = 'prior'").select("order_id", "user_id", "order_number").distinct()
+    # Lines go to their users with their order's number only; what it says is looked up once per product.
     bought = (
         lines.join(products.select("product_id"), "product_id", "left_semi").select("order_id", "product_id", "add_to_cart_order")
-        .join(prior, "order_id").repartition("user_id", "product_id")
+        .join(prior.hint("shuffle_hash"), "order_id").drop("order_id").repartition("user_id")
     )
-    # Both levels use the shuffle above.
-    per_order = bought.groupBy("user_id", "product_id", "order_number").agg(
-        F.min("add_to_cart_order").alias("position"),
-        *[F.min(c).alias(c) for c in ("later_orders", "later_days", "prior_from_here")],
-    )
-    return per_order.groupBy("user_id", "product_id").agg(
+    per_order = bought.groupBy("user_id", "product_id", "order_number").agg(F.min("add_to_cart_order").alias("position"))
+    per_product = per_order.groupBy("user_id", "product_id").agg(
         F.count("*").alias("orders_with"),
         F.min("order_number").alias("first_order"),
         F.max("order_number").alias("last_order"),
         F.avg("position").alias("mean_cart_position"),
-        F.min("later_orders").alias("orders_since"),
-        F.max_by("later_days", "order_number").alias("days_since"),
-        (F.count("*") / F.max("prior_from_here")).alias("order_share"),
+    )
+    first, last = F.col("placed")[F.col("first_order")], F.col("placed")[F.col("last_order")]
+    return per_product.join(by_number, "user_id").select(
+        *per_product.columns,
+        last["later_orders"].alias("orders_since"),
+        last["later_days"].alias("days_since"),
+        (F.col("orders_with") / first["prior_from_here"]).alias("order_share"),
     )
 
 

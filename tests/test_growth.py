@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from larder.plans import basket, model, quality
+from larder.plans import basket, model, products, quality
 from larder.sources.raw import read_raw
 
 
@@ -17,7 +17,7 @@ def test_lines_reach_their_orders_without_product_names(spark, sf0001, job):
     assert joins[-1][0] == "ShuffledHashJoin"
 
 
-@pytest.mark.parametrize("history", [model.bought_before])
+@pytest.mark.parametrize("history", [model.bought_before, products.purchase_history])
 def test_purchases_are_partitioned_by_user_alone(spark, sf0001, history):
     found = history(basket.typed_orders_of(spark, sf0001), basket.typed_lines_of(spark, sf0001), read_raw(spark, sf0001, "products"))
     plan = found._jdf.queryExecution().executedPlan().toString()
