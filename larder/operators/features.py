@@ -16,13 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from larder.functions import ship_code
 
 USER = "user_id"
@@ -197,11 +199,21 @@ def cohort_filter(df: DataFrame, cohort: Iterable | DataFrame, key: str = USER)
     return df.where(F.col(key).isin(ids))
 
 
+def put_together(results: Iterable[pd.DataFrame | list[tuple]], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Few frames out of the results of many groups: one for all rows given as tuples in a run, one for frames of like types."""
+    filled = (r for r in results if len(r))
+    for kind, alike in groupby(filled, key=lambda r: None if isinstance(r, list) else [*r.columns, *r.dtypes]):
+        if kind is None:
+            yield pd.DataFrame(list(chain.from_iterable(alike)), columns=columns, dtype=object)
+        else:
+            yield pd.concat(list(alike), ignore_index=True)
+
+
 def map_groups(
-    batches: Iterable[pd.DataFrame], keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-    null_flags: Mapping[str, str],
+    batches: Iterable[pd.DataFrame], keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame | list[tuple]],
+    null_flags: Mapping[str, str], columns: Sequence[str],
 ) -> Iterator[pd.DataFrame]:
-    """Run ``fn`` on each group of rows sorted by key, which may span batches; results of like types are put together.
+    """Run ``fn`` on each group of rows sorted by key, which may span batches; results are put together per batch.
 
     Whole numbers come without NULLs, and ``null_flags`` names the column that says where they
     were. So a NULL in one group does not turn the numbers of others into floats.
@@ -236,18 +248,16 @@ def map_groups(
                 results.append(fn(held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)))
                 held = []
             at = start
-        filled = (r for r in results if len(r))
-        for _, alike in groupby(filled, key=lambda r: [*r.columns, *r.dtypes]):
-            yield pd.concat(list(alike), ignore_index=True)
+        yield from put_together(results, columns)
     if held:
-        yield fn(pd.concat(held, ignore_index=True))
+        yield from put_together([fn(pd.concat(held, ignore_index=True))], columns)
 
 
 def grouped_feature(
     df: DataFrame,
     key: str | Sequence[str],
     columns: Sequence[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame | list[tuple]],
     schema: str,
 ) -> DataFrame:
     """Run a pandas function over each entity's rows with a declared result schema.
@@ -257,6 +267,9 @@ def grouped_feature(
     function. Each group is handed to ``fn`` whole, so one group must fit in a
     Python worker's memory: reduce rows natively first (e.g. lines to orders)
     so a group holds what the function needs, not every raw row.
+
+    ``fn`` returns a frame, or a list of tuples in the order of ``schema``. Building a frame takes
+    longer than most functions do on a small group, and tuples need one per batch, not per group.
     """
     keys = [key] if isinstance(key, str) else list(key)
     needed = keys + [c for c in columns if c not in keys]
@@ -272,7 +285,9 @@ def grouped_feature(
         *[F.col(c).isNull().alias(flag) for c, flag in whole.items()],
     )
 
+    columns = StructType.fromDDL(schema).names
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map_groups(batches, keys, fn, whole)
+        return map_groups(batches, keys, fn, whole, columns)
 
     return sorted_rows.mapInPandas(run, schema)

@@ -46,16 +46,16 @@ def best_phases(gaps: list[int], phase_cost: int = PHASE_COST) -> list[int]:
     return starts
 
 
-def rhythm_phases(orders: pd.DataFrame) -> pd.DataFrame:
-    """One user's orders with their gaps -> one row per phase."""
+def rhythm_phases(orders: pd.DataFrame) -> list[tuple]:
+    """One user's orders with their gaps -> one row per phase, as ``PHASES_SCHEMA`` says."""
     placed = sorted(zip(orders["order_number"].tolist(), orders["days_since_prior_order"].tolist(), strict=True))
     numbers, gaps = [n for n, _ in placed], [int(g) for _, g in placed]
     starts = best_phases(gaps)
-    rows = [
-        (orders["user_id"].iloc[0], phase, numbers[a], numbers[b - 1], b - a, sum(gaps[a:b]) / (b - a))
+    user = orders["user_id"].iloc[0]
+    return [
+        (user, phase, numbers[a], numbers[b - 1], b - a, sum(gaps[a:b]) / (b - a))
         for phase, (a, b) in enumerate(zip(starts, [*starts[1:], len(gaps)], strict=True), 1)
     ]
-    return pd.DataFrame(rows, columns=["user_id", "phase", "first_order", "last_order", "orders", "mean_gap"])
 
 
 def phases_of(gaps: DataFrame) -> DataFrame:

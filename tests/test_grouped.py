@@ -25,3 +25,13 @@ def test_groups_that_span_batches_are_given_whole(spark):
             assert {tuple(r) for r in found.collect()} == expected
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", saved)
+
+
+def test_functions_may_return_rows_without_a_frame_for_each_group(spark):
+    def summed(group: pd.DataFrame) -> list[tuple]:
+        return [(group["k"].iloc[0], int(group["x"].sum()), None)] if group["x"].sum() else []
+
+    big = 2**60 + 1  # no float holds it
+    frame = spark.createDataFrame([(1, big), (1, 1), (2, 0), (3, 5)], "k BIGINT, x BIGINT")
+    found = grouped_feature(frame, "k", ["x"], summed, "k BIGINT, total BIGINT, note STRING").collect()
+    assert {tuple(r) for r in found} == {(1, big + 1, None), (3, 5, None)}
