@@ -45,9 +45,10 @@ def user_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     Products without a department form a group of their own; every row counts.
     """
     catalog = read_raw(spark, data_dir, "products").select("product_id", "department_id")
-    per_order = typed_lines_of(spark, data_dir).join(catalog, "product_id").groupBy("order_id", "department_id").agg(F.count("*").alias("lines"))
+    lines = typed_lines_of(spark, data_dir).select("order_id", "product_id").join(catalog, "product_id").drop("product_id")
     orders = read_raw(spark, data_dir, "shop_orders").select("order_id", "user_id").where("user_id is not null")
-    mix = orders.join(per_order, "order_id").groupBy("user_id", "department_id").agg(F.sum("lines").alias("lines"))
+    # An order has few lines per department, so counting them per order first would not make them much fewer.
+    mix = lines.join(orders.hint("shuffle_hash"), "order_id").groupBy("user_id", "department_id").agg(F.count("*").alias("lines"))
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy("user_id"))
     return (
         mix.withColumn("share", share)

@@ -23,3 +23,9 @@ def test_purchases_are_partitioned_by_user_alone(spark, sf0001, history):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # Joins on the user then leave the many purchases where they are.
     assert re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION_BY_COL", plan) == re.findall(r"hashpartitioning\((user_id#\d+L), \d+\), REPARTITION_BY_COL", plan) != []
+
+
+def test_lines_are_counted_once_per_user_and_department(spark, sf0001):
+    plan = products.user_department_mix(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # One aggregate before and one after the shuffle; counting per order first would take two more.
+    assert len(re.findall(r"HashAggregate\(keys=", plan)) == 2
