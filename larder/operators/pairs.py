@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from larder.storage import keep
 
 
-def frequent_pairs(rows: DataFrame, group: str, item: str, one_in: int) -> DataFrame:
+def frequent_pairs(rows: DataFrame, group: str, item: str, one_in: int, repeated: bool = True) -> DataFrame:
     """Pairs of different items that share at least one in ``one_in`` of all groups.
 
     Returns ``item_a < item_b``, the groups that hold each and both, and ``groups``, their
     number. An item counts once per group, rows without a group or an item do not count.
+    Stored rows that hold each item once per group need not be stored again: ``repeated`` is False for them.
     """
     present = rows.select(F.col(group).alias("group"), F.col(item).alias("item")).dropna()
-    # One shuffle on the group serves the repeats, the number of groups and the pairs.
-    present = keep(present.repartition("group").distinct())
+    if repeated:
+        present = keep(present.repartition("group").distinct())
     groups = present.select("group").distinct().count()
     frequent = keep(present.groupBy("item").agg(F.count("*").alias("held")).where(F.col("held") * one_in >= groups))
     baskets = (

@@ -1,6 +1,7 @@
 """Recommendations against scoring every product for every user, and against popularity alone."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -48,3 +49,11 @@ def test_no_purchases_give_no_rows(spark):
     none = spark.createDataFrame([], "order_id BIGINT, user_id BIGINT, product_id BIGINT")
     bought = none.select("user_id", "product_id")
     assert recommend.recommend(bought, recommend.popularity(bought), recommend.product_neighbours(none)).count() == 0
+
+
+def test_candidates_are_summed_up_where_they_arise(spark):
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (3, 3)], "user_id BIGINT, product_id BIGINT")
+    neighbours = spark.createDataFrame([(1, 3, 0.1), (2, 3, 0.2)], "product_id BIGINT, other BIGINT, gain DOUBLE")
+    plan = recommend.recommend(bought, recommend.popularity(bought), neighbours)._jdf.queryExecution().executedPlan().toString()
+    # Each purchase brings many candidates; shuffling them by user and product would move them all.
+    assert "Generate" in plan and not re.findall(r"hashpartitioning\(user_id#\d+L, \w+#", plan)
