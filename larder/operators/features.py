@@ -122,18 +122,19 @@ def user_features(silver: DataFrame) -> DataFrame:
     return user_features_from_orders(silver_rows(silver))
 
 
-def user_features_from_orders(orders: DataFrame) -> DataFrame:
+def user_features_from_orders(orders: DataFrame, by: Sequence[str] = (USER,)) -> DataFrame:
     """The three user features from rows already reduced per order.
 
     ``orders`` holds ``user_id, order_number, days_since_prior_order`` with
     ``lines`` (silver rows the row stands for) and ``reorders`` (their sum of
     reordered, NULL when all are NULL). Silver itself is the case of one line
     per row; ``plans.basket.order_lines_summary`` gives one row per order, so
-    lines need not travel through the order join.
+    lines need not travel through the order join. ``by`` names the user and what
+    else tells apart the rows of the result, such as a span of dates.
     """
     per_order = (
         _with_user(orders)
-        .groupBy(*ORDER_KEYS)
+        .groupBy(*by, "order_number")
         .agg(
             F.sum("lines").alias("_lines"),
             F.sum("reorders").alias("_reorders"),
@@ -142,7 +143,7 @@ def user_features_from_orders(orders: DataFrame) -> DataFrame:
     )
     has_order = F.col("order_number").isNotNull()
     return (
-        per_order.groupBy(USER)
+        per_order.groupBy(*by)
         .agg(
             (F.coalesce(F.sum("_reorders"), F.lit(0)).cast("double") * F.lit(100.0) / F.sum("_lines")).alias(
                 "pct_reorders"

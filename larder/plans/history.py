@@ -55,11 +55,10 @@ def feature_versions(versions: DataFrame, lines: DataFrame, products: DataFrame)
     changes = rows.select("user_id", F.explode(F.array("since", "until")).alias("day")).distinct()
     following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     spans = changes.withColumn("next", following).where("next is not null")
-    held = rows.join(spans, "user_id").where("since <= day and day < until")
-    # A user between two changes is one entity.
-    entity = F.struct("user_id", F.col("day").alias("since"), F.col("next").alias("until")).alias("user_id")
-    found = feat.user_features_from_orders(held.select(entity, "order_number", "days_since_prior_order", "lines", "reorders"))
-    return found.select("user_id.*", *feat.FEATURE_COLUMNS)
+    # An order counts in each span of its user that it held in. Joined by shuffled users, these rows stay where they arise.
+    held = rows.join(spans.hint("shuffle_hash"), "user_id").where("since <= day and day < until")
+    held = held.select("user_id", F.col("day").alias("since"), F.col("next").alias("until"), "order_number", "days_since_prior_order", "lines", "reorders")
+    return feat.user_features_from_orders(held, ["user_id", "since", "until"]).select("user_id", "since", "until", *feat.FEATURE_COLUMNS)
 
 
 def daily_profiles(features: DataFrame, days: DataFrame) -> DataFrame:

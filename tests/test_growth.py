@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from larder.plans import basket, model, products, quality
+from larder.plans import basket, history, model, products, quality
 from larder.sources.raw import read_raw
 
 
@@ -29,3 +29,12 @@ def test_lines_are_counted_once_per_user_and_department(spark, sf0001):
     plan = products.user_department_mix(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     # One aggregate before and one after the shuffle; counting per order first would take two more.
     assert len(re.findall(r"HashAggregate\(keys=", plan)) == 2
+
+
+def test_orders_are_not_shuffled_once_per_span_of_dates(spark, sf0001):
+    versions = history.order_versions(read_raw(spark, sf0001, "shop_orders"), read_raw(spark, sf0001, "order_feed"))
+    found = history.feature_versions(versions, basket.typed_lines_of(spark, sf0001), read_raw(spark, sf0001, "products"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    # Orders and the days on which something changed are shuffled; what each order adds to each span is not.
+    assert len(keys) == 3 and all(k.startswith("user_id#") for k in keys)
