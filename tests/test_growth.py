@@ -1,11 +1,14 @@
 """Jobs over all order lines move each line once, without the columns that it gains from joins."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import basket, history, model, products, quality
 from larder.sources.raw import read_raw
+from tests import fixtures
 
 
 @pytest.mark.parametrize("job", [basket.silver_lines, quality.silver_lines_clean])
@@ -17,6 +20,40 @@ def test_lines_reach_their_orders_without_product_names(spark, sf0001, job):
     assert joins[-1][0] == "ShuffledHashJoin"
 
 
+@pytest.fixture()
+def settings(spark):
+    """Sets session settings for one test."""
+    saved = {}
+
+    def put(name, value):
+        saved.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield put
+    for name, value in saved.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", [basket.silver_lines, quality.silver_lines_clean])
+def test_lines_are_shuffled_once_with_a_catalogue_too_large_to_broadcast(spark, sf0001, settings, job):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # One each for the lines, the orders and the products.
+    assert len(re.findall(r"Exchange ", plan)) == 3
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 600])
+def test_silver_is_whole_with_any_number_of_partitions(spark, settings, partitions):
+    orders, lines, products = (fixtures.frame(spark, name) for name in ("shop_orders", "lines_prior", "products"))
+    # Copies on every side multiply; rows without a key leave.
+    orders = orders.union(orders.where("order_id = 7")).union(orders.where("order_id = 1").withColumn("order_id", F.lit(None).cast("long")))
+    lines = lines.union(lines.where("order_id = 1").withColumn("product_id", F.lit(None).cast("long")))
+    products = products.union(products.where("product_id = 2"))
+    expected = lines.join(orders, "order_id").join(products, "product_id").select(*basket.SILVER_COLUMNS).collect()
+    settings("spark.sql.shuffle.partitions", str(partitions))
+    assert Counter(basket.join_silver(orders, lines, products).collect()) == Counter(expected) != Counter()
+
+
 @pytest.mark.parametrize("history", [model.bought_before, products.purchase_history])
 def test_purchases_are_partitioned_by_user_alone(spark, sf0001, history):
     found = history(basket.typed_orders_of(spark, sf0001), basket.typed_lines_of(spark, sf0001), read_raw(spark, sf0001, "products"))

@@ -54,15 +54,14 @@ def test_hot_product_is_split_and_counted_whole(spark):
         silver = basket.join_silver(basket.type_orders(orders), basket.type_lines(lines), products)
         assert silver.count() == 30_000
         assert silver.where(F.col("product_id") == 1).count() == 10_000
-        # Run the plan itself, so its adaptive plan becomes final and shows the split.
-        silver.collect()
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            silver.explain()
-        assert "SortMergeJoin(skew=true)" in buf.getvalue()
+        # Lines of one product are dealt out by their orders, so no task joins more than a part of them.
+        placed = silver.select("product_id", F.spark_partition_id().alias("task")).where(F.col("product_id") == 1)
+        per_task = [r["count"] for r in placed.groupBy("task").count().collect()]
+        assert sum(per_task) == 10_000 and max(per_task) < 10_000 / 3
         users = feat.user_features(silver)
         assert users.count() == 300
         fused = basket.features_of(basket.type_orders(orders), basket.type_lines(lines), products)
+        # Run the plan itself, so its adaptive plan becomes final and shows the split.
         fused.collect()
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
